@@ -15,3 +15,18 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Python functions that run inside Spark tasks (forest growth and
+    scoring) are serialised by value, so executors need no installed copy of
+    this package."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_by_value()

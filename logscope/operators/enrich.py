@@ -30,15 +30,24 @@ RARE_AGENT_SHARE_DENOMINATOR = 200  # i.e. 0.5 %
 
 @dataclass
 class Enrichment:
-    """The enriched requests and the aggregates they were built from."""
+    """The prepared requests and their aggregates; ``requests`` (the widened
+    table) is assembled on first use, so jobs that need only the aggregates
+    never pay for the joins."""
 
-    requests: DataFrame
     prepared: DataFrame
     minute: DataFrame
     five: DataFrame
     ten: DataFrame
     endpoints: DataFrame
+    frequent_agents: DataFrame
     batch: tuple[str, ...]
+    _requests: DataFrame | None = None
+
+    @property
+    def requests(self) -> DataFrame:
+        if self._requests is None:
+            self._requests = _widen(self)
+        return self._requests
 
 
 def endpoint_latency_stats(df: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -94,29 +103,28 @@ def enrich(df: DataFrame, batch: Sequence[str] = (), materialize: bool = True) -
     prepared = with_buckets(with_request_columns(df))
     if materialize:
         prepared = stage(prepared, "prepared-requests")
+    return Enrichment(prepared, minute_counts(prepared, batch), five_minute_stats(prepared, batch),
+                      ten_minute_clients(prepared, batch), endpoint_latency_stats(prepared, batch),
+                      frequent_user_agents(prepared, batch), batch)
 
-    minute = minute_counts(prepared, batch)
-    five = five_minute_stats(prepared, batch)
-    ten = ten_minute_clients(prepared, batch)
-    endpoints = endpoint_latency_stats(prepared, batch)
-    frequent = frequent_user_agents(prepared, batch)
 
-    out = attach(prepared, minute.select(*batch, F.col("bucket_start").alias("bucket_1m"),
-                                         "requests_per_minute"),
+def _widen(en: Enrichment) -> DataFrame:
+    batch = en.batch
+    out = attach(en.prepared, en.minute.select(*batch, F.col("bucket_start").alias("bucket_1m"),
+                                               "requests_per_minute"),
                  [*batch, "bucket_1m"], label="minute-buckets")
-    out = attach(out, five.select(*batch, F.col("bucket_start").alias("bucket_5m"),
-                                  "error_rate_5min", "endpoint_variance_5min", "redirect_rate_5min"),
+    out = attach(out, en.five.select(*batch, F.col("bucket_start").alias("bucket_5m"),
+                                     "error_rate_5min", "endpoint_variance_5min", "redirect_rate_5min"),
                  [*batch, "bucket_5m"], label="five-minute-buckets")
-    out = attach(out, ten.select(*batch, F.col("bucket_start").alias("bucket_10m"), "unique_ips_10min"),
+    out = attach(out, en.ten.select(*batch, F.col("bucket_start").alias("bucket_10m"), "unique_ips_10min"),
                  [*batch, "bucket_10m"], label="ten-minute-buckets")
-    out = attach(out, endpoints.select(*batch, "endpoint", "mean_rt", "std_rt"),
+    out = attach(out, en.endpoints.select(*batch, "endpoint", "mean_rt", "std_rt"),
                  [*batch, "endpoint"], label="endpoint-stats")
-    out = attach(out, frequent, [*batch, "http_user_agent"], label="frequent-agents")
+    out = attach(out, en.frequent_agents, [*batch, "http_user_agent"], label="frequent-agents")
     rare = F.when(F.col("http_user_agent").isNull(), 0).when(F.col("_frequent").isNull(), 1).otherwise(0)
     zscore = F.when(F.col("std_rt") == 0, F.lit(0.0)).otherwise(
         (F.col("request_time") - F.col("mean_rt")) / F.col("std_rt"))
-    out = out.withColumns({"is_rare_ua": rare, "endpoint_zscore": zscore}).drop("_frequent")
-    return Enrichment(out, prepared, minute, five, ten, endpoints, batch)
+    return out.withColumns({"is_rare_ua": rare, "endpoint_zscore": zscore}).drop("_frequent")
 
 
 # Column order of the enriched request table.

@@ -42,6 +42,14 @@ class Forest:
     sample_size: int
     max_depth: int
 
+    def to_parts(self) -> dict:
+        """Plain arrays and numbers, for broadcasting."""
+        return dict(self.__dict__)
+
+    @classmethod
+    def from_parts(cls, parts: dict) -> "Forest":
+        return cls(**parts)
+
     @property
     def n_trees(self) -> int:
         return int(self.tree_ids.shape[0])

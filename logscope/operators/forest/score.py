@@ -37,7 +37,7 @@ def score(df: DataFrame, forest: Forest, means: Sequence[float], scales: Sequenc
     The forest is shipped once per executor as a broadcast variable.
     """
     spark = df.sparkSession
-    shipped = spark.sparkContext.broadcast((forest, np.asarray(means, dtype=np.float64),
+    shipped = spark.sparkContext.broadcast((forest.to_parts(), np.asarray(means, dtype=np.float64),
                                             np.asarray(scales, dtype=np.float64), float(offset)))
     feature_names = list(features)
     extra = [StructField("anomaly_score", DoubleType()), StructField("anomaly", IntegerType())]
@@ -46,7 +46,8 @@ def score(df: DataFrame, forest: Forest, means: Sequence[float], scales: Sequenc
     schema = StructType(df.schema.fields + extra)
 
     def run(batches):
-        model, mu, sd, off = shipped.value
+        parts, mu, sd, off = shipped.value
+        model = Forest.from_parts(parts)
         for batch in batches:
             s = np.empty(batch.num_rows)
             for start in range(0, batch.num_rows, CHUNK_ROWS):
@@ -68,7 +69,7 @@ def leaf_assignments(df: DataFrame, forest: Forest, means: Sequence[float], scal
     """One row per (request, tree): ``tree_id``, ``leaf_id``, ``depth`` and the
     path length ``h`` = depth + c(leaf size) of the leaf the request reaches."""
     spark = df.sparkSession
-    shipped = spark.sparkContext.broadcast((forest, np.asarray(means, dtype=np.float64),
+    shipped = spark.sparkContext.broadcast((forest.to_parts(), np.asarray(means, dtype=np.float64),
                                             np.asarray(scales, dtype=np.float64)))
     key_names = list(keys)
     feature_names = list(features)
@@ -77,7 +78,8 @@ def leaf_assignments(df: DataFrame, forest: Forest, means: Sequence[float], scal
                                       StructField("depth", IntegerType()), StructField("h", DoubleType())])
 
     def run(batches):
-        model, mu, sd = shipped.value
+        parts, mu, sd = shipped.value
+        model = Forest.from_parts(parts)
         trees = np.arange(model.n_trees)[None, :]
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):

@@ -29,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "logscope",
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
