@@ -98,3 +98,31 @@ def leaf_assignments(df: DataFrame, forest: Forest, means: Sequence[float], scal
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return df.select(*key_names, *feature_names).mapInArrow(run, schema)
+
+
+def raw_scores_by_group(df: DataFrame, forests: dict, features: Sequence[str], group: str,
+                        out_column: str = "s") -> DataFrame:
+    """Append the raw score s computed with the forest of each row's group
+    (``forests`` maps a group value to a Forest); features are used as given."""
+    spark = df.sparkSession
+    shipped = spark.sparkContext.broadcast({k: f.to_parts() for k, f in forests.items()})
+    feature_names = list(features)
+    schema = StructType(df.schema.fields + [StructField(out_column, DoubleType())])
+    n_features = len(feature_names)
+
+    def run(batches):
+        models = {k: Forest.from_parts(v) for k, v in shipped.value.items()}
+        for batch in batches:
+            keys = batch.column(batch.schema.get_field_index(group)).to_pylist()
+            x = _matrix(batch, feature_names, np.zeros(n_features), np.ones(n_features))
+            s = np.full(batch.num_rows, np.nan)
+            for key in set(keys):
+                rows = np.flatnonzero(np.array([k == key for k in keys]))
+                if key in models:
+                    for start in range(0, len(rows), CHUNK_ROWS):
+                        part = rows[start:start + CHUNK_ROWS]
+                        s[part] = raw_scores(models[key], x[part])
+            yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(s, pa.float64())],
+                                             schema=pa.schema(list(batch.schema) + [pa.field(out_column, pa.float64())]))
+
+    return df.mapInArrow(run, schema)

@@ -1,92 +1,74 @@
-"""Exact and approximate quantiles that stay distributed at any size.
+"""Exact quantiles that stay distributed at any size.
 
-``exact_quantile`` finds the linearly interpolated quantile of a column
-without gathering the column in one task: approximate quantiles bracket the
-needed ranks, a count fixes how many values lie below the bracket, and the
-bracket is narrowed until it holds few enough values to sort directly.
+``grouped_exact_quantile`` finds, per group, the linearly interpolated quantile
+at position q * (n - 1) of the ascending values without gathering a group's
+values in one task: ``percentile_approx`` brackets the needed ranks (its rank
+error is at most n / accuracy), the values below the bracket are counted, and
+only the values inside the narrow bracket are ranked with a window.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from ..session import stage
+APPROX_ACCURACY = 100_000
+_MARGIN = 3.0 / APPROX_ACCURACY
 
-# Values left in the final bracket, sorted on the driver.
-FINAL_BRACKET_ROWS = 50_000
-APPROX_ACCURACY = 10_000
 
+def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n`` (non-null values) and ``quantile``."""
+    groups = list(groups)
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    lo_q, hi_q = max(0.0, q - _MARGIN), min(1.0, q + _MARGIN)
+    stats = values.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", [lo_q, hi_q], APPROX_ACCURACY).alias("_b"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    stats = stats.select(
+        *groups, "n",
+        (F.lit(q) * (F.col("n") - 1)).alias("_pos"),
+        (F.col("_min") if lo_q == 0.0 else F.col("_b")[0]).alias("_lo"),
+        (F.col("_max") if hi_q == 1.0 else F.col("_b")[1]).alias("_hi"))
+    stats = stats.withColumn("_k", F.floor("_pos").cast("long"))
+    joined = values.join(F.broadcast(stats) if not groups else stats, groups, "inner") \
+        if groups else values.crossJoin(F.broadcast(stats))
+    below = joined.groupBy(*groups).agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
+    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    inside = inside.join(below, groups, "inner") if groups else inside.crossJoin(below)
+    order = Window.partitionBy(*groups).orderBy("_v") if groups else Window.orderBy("_v")
+    ranked = inside.withColumn("_rank", F.col("_below") + F.row_number().over(order) - 1)
+    picked = ranked.where((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k") + 1))
+    out = picked.groupBy(*groups, "n", "_pos", "_k").agg(
+        F.min_by("_v", "_rank").alias("_a"), F.max_by("_v", "_rank").alias("_b"),
+        F.count(F.lit(1)).alias("_found"))
+    frac = F.col("_pos") - F.col("_k")
+    result = F.when(frac == 0, F.col("_a")).otherwise(F.col("_a") + (F.col("_b") - F.col("_a")) * frac)
+    return out.select(*groups, "n", result.alias("quantile"))
 
-def exact_quantile(df: DataFrame, column: str, q: float) -> tuple[float | None, int]:
-    """(value at position q * (n - 1) of the ascending non-null values, linearly
-    interpolated; n)."""
-    values = stage(df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()),
-                   "quantile-values")
-    n = values.count()
-    if n == 0:
+
+def exact_quantile(df: DataFrame, value: str, q: float) -> tuple[float | None, int]:
+    """(quantile, n) of a whole column; (None, 0) when it has no values."""
+    row = grouped_exact_quantile(df, value, q).first()
+    if row is None:
         return None, 0
-    pos = q * (n - 1)
-    k = int(math.floor(pos))
-    frac = pos - k
-    ranks = (k, min(k + 1, n - 1))
-    lo, hi = None, None  # current bracket, inclusive; None is unbounded
-    below = 0            # values strictly below lo
-    while True:
-        inside = values
-        if lo is not None:
-            inside = inside.where(F.col("v") >= lo)
-        if hi is not None:
-            inside = inside.where(F.col("v") <= hi)
-        m = inside.count()
-        if m <= FINAL_BRACKET_ROWS:
-            vals = sorted(r["v"] for r in inside.collect())
-            a, b = vals[ranks[0] - below], vals[ranks[1] - below]
-            return (a + (b - a) * frac if frac else a), n
-        # Relative ranks inside the bracket, widened by three times the
-        # approximation's rank error.
-        eps = 3.0 / APPROX_ACCURACY
-        r_lo = max(0.0, (ranks[0] - below) / max(m - 1, 1) - eps)
-        r_hi = min(1.0, (ranks[1] - below) / max(m - 1, 1) + eps)
-        new_lo, new_hi = inside.agg(F.percentile_approx("v", [r_lo, r_hi], APPROX_ACCURACY)).first()[0]
-        if r_lo == 0.0:
-            new_lo = lo
-        if r_hi == 1.0:
-            new_hi = hi
-        below_new = values.where(F.col("v") < new_lo).count() if new_lo is not None else 0
-        inside_new = values
-        if new_lo is not None:
-            inside_new = inside_new.where(F.col("v") >= new_lo)
-        if new_hi is not None:
-            inside_new = inside_new.where(F.col("v") <= new_hi)
-        m_new = inside_new.count()
-        holds = below_new <= ranks[0] and ranks[1] < below_new + m_new
-        if not holds or m_new >= m:
-            # The approximation missed or made no progress: sort what is left.
-            vals = sorted(r["v"] for r in inside.orderBy("v").collect()) if m <= 20 * FINAL_BRACKET_ROWS \
-                else None
-            if vals is None:
-                raise RuntimeError("quantile bracket did not narrow")
-            a, b = vals[ranks[0] - below], vals[ranks[1] - below]
-            return (a + (b - a) * frac if frac else a), n
-        lo, hi, below = new_lo, new_hi, below_new
+    return row["quantile"], int(row["n"])
 
 
 def weighted_rank_value(df: DataFrame, value: str, weight: str, q: float,
-                        batch: tuple[str, ...] = ()) -> DataFrame:
+                        batch: Sequence[str] = ()) -> DataFrame:
     """Per batch, the value at rank round(q * (n - 1)) of the ascending values,
     each repeated ``weight`` times (n = total weight), without expanding rows.
 
     Works on the distinct values only, so its size is bounded by the number of
     distinct values, not by the weights.
     """
-    from pyspark.sql import Window
+    batch = list(batch)
     per_value = df.groupBy(*batch, value).agg(F.sum(weight).alias("_w"))
-    w_order = Window.partitionBy(*batch).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*batch)
-    ranked = per_value.select(*batch, value, F.sum("_w").over(w_order).alias("_cum"),
-                              F.sum("_w").over(w_all).alias("_n"))
+    base = Window.partitionBy(*batch) if batch else Window.partitionBy(F.lit(0))
+    ranked = per_value.select(*batch, value,
+                              F.sum("_w").over(base.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+                              .alias("_cum"), F.sum("_w").over(base).alias("_n"))
     target = F.round(F.lit(q) * (F.col("_n") - 1)).cast("long")
-    hit = ranked.where(F.col("_cum") > target)
-    return hit.groupBy(*batch).agg(F.min(value).alias(value))
+    return ranked.where(F.col("_cum") > target).groupBy(*batch).agg(F.min(value).alias(value))
