@@ -1,0 +1,55 @@
+"""Mergeable sketches for counting at scale: Misra-Gries heavy hitters and a
+count-min sketch, both built from per-task partial results so no task or the
+driver ever holds the full key set."""
+
+from __future__ import annotations
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+
+
+def misra_gries(df: DataFrame, key: str, counters: int) -> DataFrame:
+    """Per key, an under-estimate of its count: each task keeps at most
+    ``counters`` keys (Misra-Gries), and the per-task summaries are summed.
+    The estimate is below the true count by at most N / (counters + 1)."""
+    schema = f"`{key}` {df.schema[key].dataType.simpleString()}, estimate long"
+
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            vc = batch.column(0).to_pandas().value_counts(dropna=True)
+            counts = counts.add(vc, fill_value=0)
+        if counts.empty:
+            return
+        counts = counts.sort_values(ascending=False)
+        if len(counts) > counters:
+            cut = counts.iloc[counters]
+            counts = counts[counts > cut] - cut
+        out = pd.DataFrame({key: counts.index, "estimate": counts.to_numpy().astype("int64")})
+        yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+
+    summaries = df.select(key).where(F.col(key).isNotNull()).mapInArrow(summarise, schema)
+    return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+
+
+def count_min(df: DataFrame, key: str, depth: int = 5, width: int = 16384) -> DataFrame:
+    """The count-min sketch of ``key`` as a table (row, cell, count) with at
+    most depth x width rows."""
+    cells = F.array(*[F.struct(F.lit(i).alias("row"),
+                               F.pmod(F.xxhash64(F.lit(i), F.col(key)), F.lit(width)).alias("cell"))
+                      for i in range(depth)])
+    return (df.where(F.col(key).isNotNull()).select(F.explode(cells).alias("c"))
+              .groupBy("c.row", "c.cell").agg(F.count(F.lit(1)).alias("count")))
+
+
+def count_min_estimates(keys: DataFrame, key: str, sketch: DataFrame, depth: int = 5,
+                        width: int = 16384) -> DataFrame:
+    """Estimated count of each distinct key: the least of its cells. The sketch
+    table is bounded (depth x width rows) and is broadcast."""
+    cells = F.array(*[F.struct(F.lit(i).alias("row"),
+                               F.pmod(F.xxhash64(F.lit(i), F.col(key)), F.lit(width)).alias("cell"))
+                      for i in range(depth)])
+    probes = keys.select(key, F.explode(cells).alias("c")).select(key, "c.row", "c.cell")
+    return (probes.join(F.broadcast(sketch), ["row", "cell"], "left").groupBy(key)
+                  .agg(F.min(F.coalesce("count", F.lit(0))).alias("estimate")))
