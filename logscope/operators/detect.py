@@ -56,3 +56,30 @@ def rule_table(enrichment: Enrichment, keys: Sequence[str]) -> DataFrame:
     """Every request with its thresholds, ``reason_codes`` and rule messages."""
     th = p98_thresholds(enrichment)
     return with_explanations(attach_thresholds(enrichment.requests, th, enrichment.batch))
+
+
+def rule_hit_counts(enrichment: Enrichment) -> DataFrame:
+    """Ten rows: requests meeting each rule R1..R9 (0 when none), and 'none'
+    for the requests that meet no rule."""
+    from .rules import RULE_CODES
+    table = rule_table(enrichment, [])
+    aggs = [F.sum(F.array_contains("reason_codes", code).cast("long")).alias(code) for code in RULE_CODES]
+    aggs.append(F.sum((F.size("reason_codes") == 0).cast("long")).alias("none"))
+    rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(name), F.lit(0)).alias("requests"))
+                     for name in RULE_CODES + ["none"]])
+    return table.agg(*aggs).select(F.inline(rows))
+
+
+def latency_outliers(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Requests with |endpoint_zscore| > 2, with their endpoint statistics."""
+    return (enriched.where(F.abs("endpoint_zscore") > 2)
+                    .select(*keys, "endpoint", "request_time", "mean_rt", "std_rt", "endpoint_zscore"))
+
+
+BUCKET_FEATURES = ["requests_per_minute", "error_rate_5min", "endpoint_variance_5min", "redirect_rate_5min",
+                   "unique_ips_10min"]
+
+
+def bucket_features(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each request's five time-bucket features (null without an instant)."""
+    return enriched.select(*keys, *BUCKET_FEATURES)

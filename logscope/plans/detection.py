@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..operators.detect import detect, rule_table, score_enriched
+from ..operators.detect import detect, rule_hit_counts as _rule_hit_counts, score_enriched
 from ..operators.enrich import FEATURE_COLUMNS, enrich, feature_matrix
 from ..operators.forest.scaler import scale_columns
 from ..operators.forest.score import leaf_assignments as _leaf_assignments
@@ -202,13 +202,7 @@ def rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests meeting each rule R1..R9, and those meeting none."""
-    table = rule_table(enrich(read_requests(spark, tables_dir, _FIELDS)), ["log_id"])
-    aggs = [F.sum(F.array_contains("reason_codes", code).cast("long")).alias(code) for code in RULE_CODES]
-    aggs.append(F.sum((F.size("reason_codes") == 0).cast("long")).alias("none"))
-    counts = table.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(name), F.lit(0)).alias("requests"))
-                     for name in RULE_CODES + ["none"]])
-    return counts.select(F.inline(rows))
+    return _rule_hit_counts(enrich(read_requests(spark, tables_dir, _FIELDS)))
 
 
 # Conditions of the nine rules over the enriched view of the reference queries.
