@@ -18,8 +18,14 @@ UNKNOWN_ENDPOINT = "unknown"
 
 
 def strip_white_space(col: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing white space (Unicode aware).
+
+    Only the first and last characters are tested before the regular
+    expression runs, so long values without surrounding white space (most
+    request lines and agents) are not scanned.
+    """
+    edge = F.substring(col, 1, 1).rlike(_WS) | F.substring(col, -1, 1).rlike(_WS)
+    return F.when(edge, F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")).otherwise(col)
 
 
 def extract_endpoint(request: Column) -> Column:

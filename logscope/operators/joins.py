@@ -1,7 +1,8 @@
 """Attaching small, derived tables (bucket, endpoint and batch statistics) to
 the request table.
 
-The derived side is written once to the shared folder and counted. Only a side
+The derived side is counted first (an aggregate over the columnar, staged
+request table, so the count reads only the few columns it needs). Only a side
 whose counted size is within ``BROADCAST_ROW_LIMIT`` is broadcast; a larger one
 (for example statistics of millions of distinct endpoints) falls back to a
 shuffle join, where adaptive execution splits skewed keys such as a hot
@@ -14,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..session import stage
 
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -22,11 +22,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def attach(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
            label: str = "lookup", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``small`` onto ``big`` by ``keys``, broadcasting it only when its
-    measured row count is within ``row_limit``."""
-    staged = stage(small, label)
-    if staged.count() <= row_limit:
-        staged = F.broadcast(staged)
-    return big.join(staged, list(keys), how)
+    measured row count is within ``row_limit``. ``label`` names the step in
+    plans and logs."""
+    if small.count() <= row_limit:
+        small = F.broadcast(small)
+    return big.join(small, list(keys), how)
 
 
 def attach_bounded(big: DataFrame, small: DataFrame, keys: Sequence[str],

@@ -54,9 +54,13 @@ def eligible(lines: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (path, line_no): re-deliveries collapse into the first
-    delivery (its ``received_at`` and ``line_id``) with their count."""
-    return lines.groupBy("path", "line_no").agg(
-        F.min_by("value", "line_id").alias("value"),
+    delivery (its ``received_at`` and ``line_id``) with their count.
+
+    A re-delivery repeats the line's text, so the text is part of the grouping
+    key; every aggregate then has a fixed-width buffer and the grouping runs
+    as a hash aggregation with partial aggregation before the shuffle.
+    """
+    return lines.groupBy("path", "line_no", "value").agg(
         F.min("received_at").alias("received_at"),
         F.max("received_at").alias("last_received"),
         F.min("line_id").alias("line_id"),
@@ -81,22 +85,25 @@ def parse_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
     request fields (text; numbers and booleans as JSON text, nested values
     as compact JSON) to rows carrying a raw line."""
     p = payload(F.col(value_col))
-    wrapped = F.concat(F.lit("["), p, F.lit(f',{{"{_SENTINEL}":"'), F.md5(p), F.lit('"}]'))
-    parsed = F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS)
-    df = df.withColumns({"_payload": p, "_parsed": parsed})
-    whole = ((F.size("_parsed") == 2)
-             & (F.get(F.col("_parsed"), 1)[_SENTINEL] == F.md5(F.col("_payload"))))
+    df = df.withColumn("_payload", p)
+    wrapped = F.concat(F.lit("["), F.col("_payload"), F.lit(f',{{"{_SENTINEL}":"'), F.md5(F.col("_payload")),
+                       F.lit('"}]'))
+    df = df.withColumn("_parsed", F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS))
+    whole = F.coalesce((F.size("_parsed") == 2)
+                       & (F.get(F.col("_parsed"), 1)[_SENTINEL] == F.md5(F.col("_payload"))), F.lit(False))
     empty = F.col("_payload").rlike(r"^\{[ \t\r\n]*\}$")
+    df = df.withColumns({"_whole": whole, "_empty": empty})
     prefix_object = F.from_json(F.col("_payload"), "map<string,string>", _JSON_OPTIONS).isNotNull()
-    valid = F.coalesce(whole & ~empty, F.lit(False))
+    valid = F.col("_whole") & ~F.col("_empty")
     reason = (F.when(F.col("_payload").isNull(), F.lit(NO_BRACE))
-               .when(whole & empty, F.lit(EMPTY_OBJECT))
-               .when(whole, F.lit(None).cast("string"))
+               .when(F.col("_empty") & F.col("_whole"), F.lit(EMPTY_OBJECT))
+               .when(F.col("_whole"), F.lit(None).cast("string"))
                .when(prefix_object, F.lit(TRAILING_DATA))
                .otherwise(F.lit(NOT_JSON)))
+    df = df.withColumns({"valid": valid, "reason": reason})
     record = F.get(F.col("_parsed"), 0)
-    fields = {name: F.when(valid, _fix_non_numeric(record[name])) for name in REQUEST_FIELDS}
-    return df.withColumns({"valid": valid, "reason": reason, **fields}).drop("_payload", "_parsed")
+    fields = {name: F.when(F.col("valid"), _fix_non_numeric(record[name])) for name in REQUEST_FIELDS}
+    return df.withColumns(fields).drop("_payload", "_parsed", "_whole", "_empty")
 
 
 def member_kinds(df: DataFrame, value_col: str = "value") -> DataFrame:
