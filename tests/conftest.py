@@ -31,26 +31,31 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
-        return ("nan",) if math.isnan(v) else round(v, 6) + 0.0
+        if math.isnan(v):
+            return ("nan",)
+        return round(v, digits) + 0.0 if digits is not None else v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
 def same_rows(a, b, rel=1e-9) -> bool:
-    """Multiset equality of row tuples, doubles compared with a relative tolerance."""
-    ka = sorted((tuple(_norm(x) for x in r) for r in a), key=repr)
-    kb = sorted((tuple(_norm(x) for x in r) for r in b), key=repr)
+    """Multiset equality of row tuples, doubles compared with a relative tolerance
+    (rows are aligned by sorting on values rounded to 4 decimals)."""
+    def key(r):
+        return repr(tuple(_norm(x, 4) for x in r))
+    ka = [tuple(_norm(x) for x in r) for r in sorted(a, key=key)]
+    kb = [tuple(_norm(x) for x in r) for r in sorted(b, key=key)]
     if len(ka) != len(kb):
         return False
     for ra, rb in zip(ka, kb):
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-6):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
                     return False
             elif x != y:
                 return False
