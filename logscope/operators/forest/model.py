@@ -79,7 +79,16 @@ def forest_from_nodes(nodes: pd.DataFrame, sample_size: int) -> Forest:
     depth = np.zeros(shape, dtype=np.int64)
     leaf_h = np.zeros(shape)
     nid = nodes["node_id"].to_numpy().astype(np.int64)
-    is_split = nodes["feature"].notna().to_numpy()
+    # A node splits only when its feature and both children are present and
+    # the children exist in the same tree; anything else is walked as a leaf.
+    # A missing threshold compares false, so such a split always goes right.
+    present = set(zip(nodes["tree_id"].to_numpy().tolist(), nid.tolist()))
+    tid = nodes["tree_id"].to_numpy().tolist()
+    lft = nodes["left_id"].to_numpy(dtype=object)
+    rgt = nodes["right_id"].to_numpy(dtype=object)
+    is_split = np.array([
+        not pd.isna(f) and not pd.isna(a) and not pd.isna(b) and (t, int(a)) in present and (t, int(b)) in present
+        for f, a, b, t in zip(nodes["feature"].to_numpy(dtype=object), lft, rgt, tid)], dtype=bool)
     feature[t_index[is_split], nid[is_split]] = nodes["feature"].to_numpy()[is_split].astype(np.int64)
     threshold[t_index, nid] = nodes["threshold"].to_numpy(dtype=np.float64, na_value=np.nan)
     left[t_index[is_split], nid[is_split]] = nodes["left_id"].to_numpy()[is_split].astype(np.int64)
