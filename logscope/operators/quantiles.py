@@ -1,51 +1,108 @@
 """Exact quantiles that stay distributed at any size.
 
-``grouped_exact_quantile`` finds, per group, the linearly interpolated quantile
-at position q * (n - 1) of the ascending values without gathering a group's
-values in one task: ``percentile_approx`` brackets the needed ranks (its rank
-error is at most n / accuracy), the values below the bracket are counted, and
-only the values inside the narrow bracket are ranked with a window.
+``grouped_exact_quantile`` finds, per group, the linearly interpolated
+quantile at position q * (n - 1) of the ascending values by histogram
+refinement: each round splits every group's current value range into
+``BUCKETS`` equal-width buckets with one distributed ``groupBy`` (at most
+groups x BUCKETS result rows), keeps the buckets holding the needed ranks and
+narrows the range to their exact minimum and maximum. When a range holds few
+enough values they are sorted directly. No task and no driver step ever sees
+a whole column, and no single task merges per-partition buffers of the
+whole input (as an exact or approximate global percentile aggregate would).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-APPROX_ACCURACY = 100_000
-_MARGIN = 3.0 / APPROX_ACCURACY
+from ..session import stage
+
+BUCKETS = 4096
+FINAL_VALUES = 100_000
+MAX_ROUNDS = 64
 
 
 def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n`` (non-null values) and ``quantile``."""
+    spark = df.sparkSession
     groups = list(groups)
-    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    lo_q, hi_q = max(0.0, q - _MARGIN), min(1.0, q + _MARGIN)
-    stats = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [lo_q, hi_q], APPROX_ACCURACY).alias("_b"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    stats = stats.select(
-        *groups, "n",
-        (F.lit(q) * (F.col("n") - 1)).alias("_pos"),
-        (F.col("_min") if lo_q == 0.0 else F.col("_b")[0]).alias("_lo"),
-        (F.col("_max") if hi_q == 1.0 else F.col("_b")[1]).alias("_hi"))
-    stats = stats.withColumn("_k", F.floor("_pos").cast("long"))
-    joined = values.join(F.broadcast(stats) if not groups else stats, groups, "inner") \
-        if groups else values.crossJoin(F.broadcast(stats))
-    below = joined.groupBy(*groups).agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
-    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    inside = inside.join(below, groups, "inner") if groups else inside.crossJoin(below)
-    order = Window.partitionBy(*groups).orderBy("_v") if groups else Window.orderBy("_v")
-    ranked = inside.withColumn("_rank", F.col("_below") + F.row_number().over(order) - 1)
-    picked = ranked.where((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k") + 1))
-    out = picked.groupBy(*groups, "n", "_pos", "_k").agg(
-        F.min_by("_v", "_rank").alias("_a"), F.max_by("_v", "_rank").alias("_b"),
-        F.count(F.lit(1)).alias("_found"))
-    frac = F.col("_pos") - F.col("_k")
-    result = F.when(frac == 0, F.col("_a")).otherwise(F.col("_a") + (F.col("_b") - F.col("_a")) * frac)
-    return out.select(*groups, "n", result.alias("quantile"))
+    vals = stage(df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()),
+                 "quantile-values")
+    stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
+                                      F.max("_v").alias("hi")).collect()
+    state = {}
+    for r in stats:
+        key = tuple(r[g] for g in groups)
+        pos = q * (r["n"] - 1)
+        k = int(math.floor(pos))
+        state[key] = {"n": r["n"], "pos": pos, "k": k, "k2": min(k + 1, r["n"] - 1), "lo": r["lo"],
+                      "hi": r["hi"], "below": 0, "count": r["n"]}
+    open_keys = [key for key, st in state.items() if st["lo"] != st["hi"] and st["count"] > FINAL_VALUES]
+    rounds = 0
+    while open_keys and rounds < MAX_ROUNDS:
+        rounds += 1
+        ranges = spark.createDataFrame(
+            [key + (state[key]["lo"], state[key]["hi"]) for key in open_keys],
+            ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["_lo double", "_hi double"]))
+        inside = (vals.join(F.broadcast(ranges), groups) if groups else vals.crossJoin(F.broadcast(ranges))) \
+            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(BUCKETS))
+        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1))
+        hist = inside.groupBy(*groups, bucket.alias("_b")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")).collect()
+        by_key: dict = {}
+        for r in hist:
+            by_key.setdefault(tuple(r[g] for g in groups), []).append(r)
+        for key in open_keys:
+            st = state[key]
+            cum = st["below"]
+            first = last = None
+            below_first = None
+            for r in sorted(by_key.get(key, []), key=lambda r: r["_b"]):
+                if first is None and cum + r["c"] > st["k"]:
+                    first, below_first = r, cum
+                if cum + r["c"] > st["k2"]:
+                    last = r
+                    break
+                cum += r["c"]
+            span = [r for r in by_key[key] if first["_b"] <= r["_b"] <= last["_b"]]
+            st.update(lo=first["mn"], hi=last["mx"], below=below_first, count=sum(r["c"] for r in span))
+        open_keys = [key for key in open_keys if state[key]["lo"] != state[key]["hi"]
+                     and state[key]["count"] > FINAL_VALUES]
+    results = []
+    pending = [key for key, st in state.items() if st["lo"] != st["hi"]]
+    for key, st in state.items():
+        if st["lo"] == st["hi"]:
+            results.append(key + (st["n"], st["lo"]))
+    if pending:
+        ranges = spark.createDataFrame(
+            [key + (state[key]["lo"], state[key]["hi"]) for key in pending],
+            ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["_lo double", "_hi double"]))
+        inside = (vals.join(F.broadcast(ranges), groups) if groups else vals.crossJoin(F.broadcast(ranges))) \
+            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        order = Window.partitionBy(*groups).orderBy("_v") if groups else Window.orderBy("_v")
+        ranked = inside.withColumn("_r", F.row_number().over(order) - 1)
+        picked: dict = {}
+        wanted = {key: (state[key]["k"] - state[key]["below"], state[key]["k2"] - state[key]["below"])
+                  for key in pending}
+        ranks = spark.createDataFrame(
+            [key + (r,) for key in pending for r in set(wanted[key])],
+            ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["_r long"]))
+        for r in ranked.join(F.broadcast(ranks), [*groups, "_r"]).collect():
+            key = tuple(r[g] for g in groups)
+            if r["_r"] in wanted[key]:
+                picked.setdefault(key, {})[r["_r"]] = r["_v"]
+        for key in pending:
+            st = state[key]
+            a = picked[key][st["k"] - st["below"]]
+            b = picked[key][st["k2"] - st["below"]]
+            frac = st["pos"] - st["k"]
+            results.append(key + (st["n"], a + (b - a) * frac if frac else a))
+    schema = ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["n long", "quantile double"])
+    return spark.createDataFrame(results, schema)
 
 
 def exact_quantile(df: DataFrame, value: str, q: float) -> tuple[float | None, int]:
@@ -56,6 +113,17 @@ def exact_quantile(df: DataFrame, value: str, q: float) -> tuple[float | None, i
     return row["quantile"], int(row["n"])
 
 
+def percentile_by_value(df: DataFrame, value: str, q: float, groups: Sequence[str] = (),
+                        alias: str | None = None) -> DataFrame:
+    """Exact interpolated percentile per group, computed over (value, count)
+    pairs: the counts are aggregated in a distributed step first, so the
+    final percentile merge handles distinct values only, not one buffer per
+    input partition of the raw rows."""
+    groups = list(groups)
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    return counts.groupBy(*groups).agg(F.percentile(value, q, F.col("_c")).alias(alias or f"p{q}"))
+
+
 def weighted_rank_value(df: DataFrame, value: str, weight: str, q: float,
                         batch: Sequence[str] = ()) -> DataFrame:
     """Per batch, the value at rank round(q * (n - 1)) of the ascending values,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from .enrich import Enrichment
+from .quantiles import percentile_by_value
 
 P98 = 0.98
 
@@ -20,8 +21,7 @@ def p98_thresholds(enrichment: Enrichment) -> DataFrame:
     """One row per batch: ``p98_request_time``, ``p98_requests_per_minute`` and
     ``p98_error_rate_5min``."""
     batch = list(enrichment.batch)
-    rt = enrichment.prepared.groupBy(*batch).agg(
-        F.percentile("request_time", P98).alias("p98_request_time"))
+    rt = percentile_by_value(enrichment.prepared, "request_time", P98, batch, "p98_request_time")
     rpm = enrichment.minute.groupBy(*batch).agg(
         F.percentile("requests_per_minute", P98, F.col("requests")).alias("p98_requests_per_minute"))
     err = enrichment.five.groupBy(*batch).agg(

@@ -21,10 +21,14 @@ BUSY_CLIENT_REQUESTS = 20
 def endpoint_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per endpoint: requests, errors, bytes and exact latency percentiles."""
     df = prepared_requests(spark, tables_dir, ["request", "response_status", "request_time", "body_bytes_sent"])
-    return df.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("is_error").cast("long").alias("errors"),
-        F.sum("body_bytes_sent").alias("bytes"), F.percentile("request_time", 0.5).alias("p50_rt"),
-        F.percentile("request_time", 0.95).alias("p95_rt"))
+    # Latencies are first counted per (endpoint, value), so the percentile
+    # merge of a hot endpoint handles its distinct latencies, not its rows.
+    per_value = df.groupBy("endpoint", "request_time").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("is_error").alias("_e"), F.sum("body_bytes_sent").alias("_b"))
+    return per_value.groupBy("endpoint").agg(
+        F.sum("_c").alias("requests"), F.sum("_e").cast("long").alias("errors"), F.sum("_b").alias("bytes"),
+        F.percentile("request_time", 0.5, F.col("_c")).alias("p50_rt"),
+        F.percentile("request_time", 0.95, F.col("_c")).alias("p95_rt"))
 
 
 ENDPOINT_TRAFFIC_SUMMARY_SQL = REQUESTS_CTE + """
