@@ -16,7 +16,7 @@ from ..operators.thresholds import p98_thresholds as _p98
 from ..session import stage
 from ..sources.access_records import read_requests
 from ..sources.detector import forest_meta, forest_nodes, load_detector
-from .oracle import REQUESTS_CTE
+from .oracle import REQUESTS_CTE, rule_hit_counts_sql
 
 _FIELDS = None  # all access-record columns
 
@@ -205,24 +205,6 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rule_hit_counts(enrich(read_requests(spark, tables_dir, _FIELDS)))
 
 
-# Conditions of the nine rules over the enriched view of the reference queries.
-_RULE_CONDITIONS = {
-    "R1": "request_time > p98_request_time",
-    "R2": "requests_per_minute > p98_requests_per_minute",
-    "R3": "response_status >= 400 AND error_rate_5min > p98_error_rate_5min",
-    "R4": "is_rare_ua = 1",
-    "R5": "abs(endpoint_zscore) > 2",
-    "R6": "is_suspicious_endpoint = 1",
-    "R7": "is_redirect = 1",
-    "R8": "redirect_rate_5min > 0.3",
-    "R9": "unique_ips_10min > 10",
-}
-
-RULE_HIT_COUNTS_SQL = REQUESTS_CTE + ", hits AS (SELECT " + ", ".join(
-    f"coalesce({cond}, false) AS {code}" for code, cond in _RULE_CONDITIONS.items()) + \
-    " FROM enriched, p98) SELECT * FROM (" + " UNION ALL ".join(
-        f"SELECT '{code}' AS rule, count(*) FILTER (WHERE {code}) AS requests FROM hits"
-        for code in _RULE_CONDITIONS) + \
-    " UNION ALL SELECT 'none', count(*) FILTER (WHERE NOT (" + " OR ".join(_RULE_CONDITIONS) + ")) FROM hits)"
+RULE_HIT_COUNTS_SQL = rule_hit_counts_sql(REQUESTS_CTE)
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["REPORT_COLUMNS"]

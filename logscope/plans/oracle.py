@@ -42,10 +42,17 @@ def bucket_sql(ts: str, seconds: int) -> str:
     return f"make_timestamp(epoch_us({ts}) - (((epoch_us({ts}) % {w}) + {w}) % {w}))"
 
 
-# Distinct requests of access_records with the derived request columns.
-REQUESTS_CTE = f"""
+def requests_cte(source: str = "access_records", distinct: bool = True) -> str:
+    """The request CTE chain over ``source`` (a table name or a parenthesised
+    query); with ``distinct`` rows of equal log_id count once."""
+    rows = (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_id) AS _rn FROM {source}) WHERE _rn = 1"
+            if distinct else f"SELECT * FROM {source}")
+    return _CTE_TEMPLATE.replace("__ROWS__", rows)
+
+
+_CTE_TEMPLATE = f"""
 WITH dedup AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_id) AS _rn FROM access_records) WHERE _rn = 1
+  __ROWS__
 ), req AS (
   SELECT *, {bucket_sql('ts', 60)} AS b1, {bucket_sql('ts', 300)} AS b5, {bucket_sql('ts', 600)} AS b10
   FROM (
@@ -89,3 +96,28 @@ WITH dedup AS (
          (SELECT quantile_cont(error_rate_5min, 0.98) FROM enriched) AS p98_error_rate_5min
 )
 """
+
+# Distinct requests of access_records with the derived request columns.
+REQUESTS_CTE = requests_cte()
+
+# Conditions of the nine explanation rules over the ``enriched`` and ``p98`` views.
+RULE_CONDITIONS = {
+    "R1": "request_time > p98_request_time",
+    "R2": "requests_per_minute > p98_requests_per_minute",
+    "R3": "response_status >= 400 AND error_rate_5min > p98_error_rate_5min",
+    "R4": "is_rare_ua = 1",
+    "R5": "abs(endpoint_zscore) > 2",
+    "R6": "is_suspicious_endpoint = 1",
+    "R7": "is_redirect = 1",
+    "R8": "redirect_rate_5min > 0.3",
+    "R9": "unique_ips_10min > 10",
+}
+
+
+def rule_hit_counts_sql(cte: str) -> str:
+    hits = ", ".join(f"coalesce({cond}, false) AS {code}" for code, cond in RULE_CONDITIONS.items())
+    per_rule = " UNION ALL ".join(f"SELECT '{code}' AS rule, count(*) FILTER (WHERE {code}) AS requests FROM hits"
+                                  for code in RULE_CONDITIONS)
+    none = " OR ".join(RULE_CONDITIONS)
+    return (cte + f", hits AS (SELECT {hits} FROM enriched, p98) SELECT * FROM ({per_rule} "
+            f"UNION ALL SELECT 'none', count(*) FILTER (WHERE NOT ({none})) FROM hits)")
