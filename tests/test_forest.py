@@ -86,3 +86,17 @@ def test_sampling_and_growth_laws(spark):
             left, right = g.loc[int(s.left_id)], g.loc[int(s.right_id)]
             assert left.n_samples + right.n_samples == s.n_samples
             assert left.depth == right.depth == s.depth + 1
+
+
+def test_estimator_fit_and_transform(spark):
+    from logscope.operators.forest.estimator import IsolationForest
+    rng = np.random.default_rng(5)
+    data = [(i,) + tuple(float(v) for v in rng.normal(size=12)) for i in range(400)]
+    data += [(400 + i,) + (25.0,) * 12 for i in range(3)]  # far-away rows, made up for the test
+    df = spark.createDataFrame(data, ", ".join(["log_id long"] + [f"{c} double" for c in FEATURE_COLUMNS]))
+    model = IsolationForest(featureCols=FEATURE_COLUMNS, numTrees=50, maxSamples=64).fit(df)
+    scored = model.transform(df)
+    flagged = scored.where("anomaly = -1").count()
+    assert abs(flagged - 0.01 * df.count()) <= 2
+    worst = [r.log_id for r in scored.orderBy("anomaly_score").limit(3).collect()]
+    assert sorted(worst) == [400, 401, 402]
