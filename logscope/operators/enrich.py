@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..session import stage
 from .buckets import five_minute_stats, minute_counts, ten_minute_clients
-from .joins import attach
+from .joins import attach, attach_all
 from .prepare import with_buckets, with_request_columns
 
 # An agent is rare when it carries fewer than this share of a batch's requests.
@@ -110,17 +110,16 @@ def enrich(df: DataFrame, batch: Sequence[str] = (), materialize: bool = True) -
 
 def _widen(en: Enrichment) -> DataFrame:
     batch = en.batch
-    out = attach(en.prepared, en.minute.select(*batch, F.col("bucket_start").alias("bucket_1m"),
-                                               "requests_per_minute"),
-                 [*batch, "bucket_1m"], label="minute-buckets")
-    out = attach(out, en.five.select(*batch, F.col("bucket_start").alias("bucket_5m"),
-                                     "error_rate_5min", "endpoint_variance_5min", "redirect_rate_5min"),
-                 [*batch, "bucket_5m"], label="five-minute-buckets")
-    out = attach(out, en.ten.select(*batch, F.col("bucket_start").alias("bucket_10m"), "unique_ips_10min"),
-                 [*batch, "bucket_10m"], label="ten-minute-buckets")
-    out = attach(out, en.endpoints.select(*batch, "endpoint", "mean_rt", "std_rt"),
-                 [*batch, "endpoint"], label="endpoint-stats")
-    out = attach(out, en.frequent_agents, [*batch, "http_user_agent"], label="frequent-agents")
+    out = attach_all(en.prepared, [
+        (en.minute.select(*batch, F.col("bucket_start").alias("bucket_1m"), "requests_per_minute"),
+         [*batch, "bucket_1m"]),
+        (en.five.select(*batch, F.col("bucket_start").alias("bucket_5m"), "error_rate_5min",
+                        "endpoint_variance_5min", "redirect_rate_5min"), [*batch, "bucket_5m"]),
+        (en.ten.select(*batch, F.col("bucket_start").alias("bucket_10m"), "unique_ips_10min"),
+         [*batch, "bucket_10m"]),
+        (en.endpoints.select(*batch, "endpoint", "mean_rt", "std_rt"), [*batch, "endpoint"]),
+        (en.frequent_agents, [*batch, "http_user_agent"]),
+    ])
     rare = F.when(F.col("http_user_agent").isNull(), 0).when(F.col("_frequent").isNull(), 1).otherwise(0)
     zscore = F.when(F.col("std_rt") == 0, F.lit(0.0)).otherwise(
         (F.col("request_time") - F.col("mean_rt")) / F.col("std_rt"))

@@ -34,3 +34,20 @@ def attach_bounded(big: DataFrame, small: DataFrame, keys: Sequence[str],
     """Join a side whose size is bounded by construction (for example one row
     per batch of a global aggregate, or at most 200 frequent agents per batch)."""
     return big.join(F.broadcast(small), list(keys), how)
+
+
+def attach_all(big: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left",
+               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``attach`` for several derived tables, sizing all of them in a single
+    Spark job (one global count per table, combined into one row)."""
+    if not lookups:
+        return big
+    counts = None
+    for i, (small, _) in enumerate(lookups):
+        c = small.agg(F.count(F.lit(1)).alias(f"n{i}"))
+        counts = c if counts is None else counts.crossJoin(c)
+    sizes = counts.first()
+    for i, (small, keys) in enumerate(lookups):
+        side = F.broadcast(small) if sizes[f"n{i}"] <= row_limit else small
+        big = big.join(side, list(keys), how)
+    return big
