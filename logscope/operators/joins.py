@@ -29,13 +29,6 @@ def attach(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "le
     return big.join(small, list(keys), how)
 
 
-def attach_bounded(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                   how: str = "left") -> DataFrame:
-    """Join a side whose size is bounded by construction (for example one row
-    per batch of a global aggregate, or at most 200 frequent agents per batch)."""
-    return big.join(F.broadcast(small), list(keys), how)
-
-
 def attach_all(big: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left",
                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``attach`` for several derived tables, sizing all of them in a single
