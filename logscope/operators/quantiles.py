@@ -140,3 +140,19 @@ def weighted_rank_value(df: DataFrame, value: str, weight: str, q: float,
                               .alias("_cum"), F.sum("_w").over(base).alias("_n"))
     target = F.round(F.lit(q) * (F.col("_n") - 1)).cast("long")
     return ranked.where(F.col("_cum") > target).groupBy(*batch).agg(F.min(value).alias(value))
+
+
+def nearest_rank_values(df: DataFrame, value: str, qs: Sequence[float], groups: Sequence[str],
+                        names: Sequence[str]) -> DataFrame:
+    """Per group, for each q the value at rank round(q * (n - 1)) of the
+    ascending values. Values are counted first, so each group's window spans
+    its distinct values only."""
+    groups = list(groups)
+    per_value = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
+    base = Window.partitionBy(*groups)
+    ranked = per_value.select(*groups, value,
+                              F.sum("_w").over(base.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+                              .alias("_cum"), F.sum("_w").over(base).alias("_n"))
+    picks = [F.min(F.when(F.col("_cum") > F.round(F.lit(q) * (F.col("_n") - 1)), F.col(value))).alias(name)
+             for q, name in zip(qs, names)]
+    return ranked.groupBy(*groups).agg(*picks)

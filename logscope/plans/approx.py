@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.detect import score_enriched
 from ..operators.enrich import FEATURE_COLUMNS, enrich
 from ..operators.joins import attach
-from ..operators.quantiles import weighted_rank_value
+from ..operators.quantiles import nearest_rank_values, weighted_rank_value
+from ..session import stage
 from ..operators.sketches import count_min, count_min_estimates, misra_gries
 from ..sources.access_records import read_requests
 from ..sources.detector import load_detector
@@ -38,13 +39,25 @@ def approx_p98_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("p98_request_time", "p98_requests_per_minute", "p98_error_rate_5min"))
 
 
+SMALL_GROUP = 100_000
+
+
 def approx_endpoint_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per endpoint: exact requests and sketch-based p50, p95 and p99 latency."""
-    df = prepared_requests(spark, tables_dir, ["request", "request_time"])
+    """Per endpoint: exact requests and p50, p95 and p99 latency within 1 % of
+    rank. Endpoints with many requests use a mergeable quantile sketch; below
+    ``SMALL_GROUP`` requests (where 1 % of rank is a handful of rows or less)
+    the nearest-rank value is taken exactly from value counts."""
+    df = stage(prepared_requests(spark, tables_dir, ["request", "request_time"]).select("endpoint", "request_time"),
+               "endpoint-latencies")
+    sizes = df.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    names = ["p50_rt", "p95_rt", "p99_rt"]
+    large = sizes.where(F.col("requests") > SMALL_GROUP)
     q = F.percentile_approx("request_time", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return (df.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
-              .select("endpoint", "requests", F.col("_q")[0].alias("p50_rt"), F.col("_q")[1].alias("p95_rt"),
-                      F.col("_q")[2].alias("p99_rt")))
+    sketched = (df.join(large.select("endpoint"), "endpoint", "left_semi").groupBy("endpoint").agg(q.alias("_q"))
+                  .select("endpoint", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+    small = df.join(large.select("endpoint"), "endpoint", "left_anti")
+    exact = nearest_rank_values(small, "request_time", [0.5, 0.95, 0.99], ["endpoint"], names)
+    return sizes.join(sketched.unionByName(exact), "endpoint").select("endpoint", "requests", *names)
 
 
 def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
