@@ -156,3 +156,22 @@ def nearest_rank_values(df: DataFrame, value: str, qs: Sequence[float], groups:
     picks = [F.min(F.when(F.col("_cum") > F.round(F.lit(q) * (F.col("_n") - 1)), F.col(value))).alias(name)
              for q, name in zip(qs, names)]
     return ranked.groupBy(*groups).agg(*picks)
+
+
+EXACT_RANK_LIMIT = 1_000_000
+
+
+def rank_value(df: DataFrame, value: str, q: float, accuracy: int = 10_000) -> tuple[float | None, int]:
+    """(a value of the column near rank q * (n - 1), n). Up to
+    ``EXACT_RANK_LIMIT`` values the nearest rank is taken exactly (the rank
+    error of a sketch would exceed a fraction of n there); above it a quantile
+    sketch bounds the rank error by n / accuracy."""
+    vals = stage(df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()), "rank-values")
+    n = vals.count()
+    if n == 0:
+        return None, 0
+    if n <= EXACT_RANK_LIMIT:
+        row = nearest_rank_values(vals.withColumn("_g", F.lit(0)), "_v", [q], ["_g"], ["_q"]).first()
+    else:
+        row = vals.agg(F.percentile_approx("_v", q, accuracy).alias("_q")).first()
+    return float(row["_q"]), n

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.detect import score_enriched
 from ..operators.enrich import FEATURE_COLUMNS, enrich
 from ..operators.joins import attach
-from ..operators.quantiles import nearest_rank_values, weighted_rank_value
+from ..operators.quantiles import nearest_rank_values, rank_value, weighted_rank_value
 from ..session import stage
 from ..operators.sketches import count_min, count_min_estimates, misra_gries
 from ..sources.access_records import read_requests
@@ -28,7 +28,8 @@ def approx_p98_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     number of distinct values, whatever the traffic)."""
     en = enrich(read_requests(spark, tables_dir, ["timestamp", "remote_addr", "response_status",
                                                   "request_time"]), materialize=False)
-    rt = en.prepared.agg(F.percentile_approx("request_time", 0.98, QUANTILE_ACCURACY).alias("p98_request_time"))
+    p98_rt, _ = rank_value(en.prepared, "request_time", 0.98, QUANTILE_ACCURACY)
+    rt = spark.createDataFrame([(p98_rt,)], "p98_request_time double")
     rpm = weighted_rank_value(en.minute, "requests_per_minute", "requests", 0.98) \
         .select(F.col("requests_per_minute").cast("double").alias("p98_requests_per_minute"))
     err = weighted_rank_value(en.five, "error_rate_5min", "requests", 0.98) \
@@ -117,7 +118,6 @@ def approx_calibrate_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1 % score offset of the saved detector from a quantile sketch of -s."""
     detector = load_detector(spark, tables_dir)
     enriched = enrich(read_requests(spark, tables_dir)).requests.select("log_id", *FEATURE_COLUMNS)
-    scored = score_enriched(enriched, detector, raw_column="s")
-    out = scored.agg(F.count(F.lit(1)).alias("rows"),
-                     F.percentile_approx(-F.col("s"), detector.contamination, QUANTILE_ACCURACY).alias("offset"))
-    return out.select(F.lit(detector.version).cast("int").alias("version"), "rows", "offset")
+    scored = score_enriched(enriched, detector, raw_column="s").select((-F.col("s")).alias("neg_s"))
+    offset, n = rank_value(scored, "neg_s", detector.contamination, QUANTILE_ACCURACY)
+    return spark.createDataFrame([(detector.version, n, offset)], "version int, rows bigint, offset double")

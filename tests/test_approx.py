@@ -73,4 +73,11 @@ def test_offset_rank_bound(spark):
     got = approx.approx_calibrate_offset(spark, d).first()
     exact = detection.calibrate_offset(spark, d).first()
     assert got.rows == exact.rows
-    assert abs(got.offset - exact.offset) < 0.05
+    from logscope.operators.detect import score_enriched
+    from logscope.operators.enrich import FEATURE_COLUMNS, enrich
+    from logscope.sources.access_records import read_requests
+    from logscope.sources.detector import load_detector
+    det = load_detector(spark, d)
+    enriched = enrich(read_requests(spark, d)).requests.select("log_id", *FEATURE_COLUMNS)
+    neg_s = [-r.s for r in score_enriched(enriched, det, raw_column="s").select("s").collect()]
+    assert _rank_ok(neg_s, got.offset, 0.01, 0.0005)
