@@ -64,11 +64,13 @@ def load_detector(spark: SparkSession, tables_dir: str, version: int | None = No
     if len(scaler) != len(FEATURE_COLUMNS):
         raise ValueError(f"detector version {version} has {len(scaler)} scaler rows, "
                          f"expected {len(FEATURE_COLUMNS)}")
-    nodes = forest_nodes(spark, tables_dir).where(F.col("version") == version)
-    n_nodes = nodes.count()
-    if n_nodes > MAX_FOREST_NODES:
-        raise ValueError(f"detector version {version} has {n_nodes} nodes, over {MAX_FOREST_NODES}")
-    forest = forest_from_nodes(nodes.drop("version").toPandas(), int(meta["sample_size"]))
+    nodes = forest_nodes(spark, tables_dir).where(F.col("version") == version).drop("version")
+    # At most one node past the limit is fetched, so an oversized table is
+    # refused without being pulled to the driver.
+    fetched = nodes.limit(MAX_FOREST_NODES + 1).toPandas()
+    if len(fetched) > MAX_FOREST_NODES:
+        raise ValueError(f"detector version {version} has more than {MAX_FOREST_NODES} nodes")
+    forest = forest_from_nodes(fetched, int(meta["sample_size"]))
     return Detector(version=int(version), n_trees=int(meta["n_trees"]),
                     sample_size=int(meta["sample_size"]), contamination=float(meta["contamination"]),
                     offset=float(meta["offset"]),
