@@ -1,0 +1,37 @@
+"""Heavy-hitter and count-min sketches on skewed keys: one key carries a third
+of all rows (made-up keys for the test)."""
+
+from collections import Counter
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from logscope.operators.sketches import count_min, count_min_estimates, misra_gries
+
+
+def _skewed(spark):
+    rng = np.random.default_rng(11)
+    keys = ["hot"] * 3000 + [f"k{int(v)}" for v in rng.zipf(1.6, size=6000) % 5000]
+    return spark.createDataFrame([(k,) for k in keys], "key string").repartition(7), Counter(keys)
+
+
+def test_misra_gries_error_bound(spark):
+    df, exact = _skewed(spark)
+    n, counters = sum(exact.values()), 50
+    est = {r.key: r.estimate for r in misra_gries(df, "key", counters).collect()}
+    for key, count in exact.items():
+        assert count - n / (counters + 1) <= est.get(key, 0) <= count
+    assert est["hot"] >= 3000 - n / (counters + 1)
+
+
+def test_count_min_overestimates_within_bound(spark):
+    df, exact = _skewed(spark)
+    n = sum(exact.values())
+    sketch = count_min(df, "key", depth=5, width=2048)
+    keys = df.select("key").distinct()
+    est = {r.key: r.estimate for r in count_min_estimates(keys, "key", sketch, depth=5, width=2048).collect()}
+    assert set(est) == set(exact)
+    errors = [est[k] - c for k, c in exact.items()]
+    assert min(errors) >= 0
+    assert sum(e > np.e / 2048 * n for e in errors) <= 0.01 * len(errors) + 1
+    assert sketch.agg(F.count(F.lit(1))).first()[0] <= 5 * 2048
