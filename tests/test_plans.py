@@ -28,3 +28,34 @@ def test_scan_prunes_columns(spark):
     df = features.requests_per_minute(spark, tables("sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<log_id:bigint,timestamp:string,remote_addr:string>" in plan
+
+
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _find(node, name):
+    if name in node.nodeName():
+        return node
+    for child in _children(node):
+        hit = _find(child, name)
+        if hit is not None:
+            return hit
+    return None
+
+
+def test_scoring_streams_the_wide_side_without_shuffle(spark):
+    from logscope.plans import detection
+    df = detection.detect_daily_batches(spark, tables("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan()
+    if "AdaptiveSparkPlan" in plan.nodeName():
+        plan = plan.inputPlan()
+    node = _find(plan, "MapInArrow")
+    assert node is not None
+    path = []
+    while _children(node):
+        node = _children(node)[0]   # the streamed (left) side of each join
+        path.append(node.nodeName())
+    assert path[-1].startswith("Scan parquet")
+    assert not any("Exchange" in name for name in path), path
