@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from logscope.llm.decontamination import find_contamination
 from logscope.llm.language_id import fit_language_model, identify_language
+from logscope.llm.line_dedup import dedup_lines
+from logscope.llm.mixing import mix_sources
+from logscope.llm.quality_classifier import score_quality
 from logscope.llm.quality_rules import apply_quality_rules
 from logscope.llm.simhash import near_duplicate_groups
+from logscope.llm.toxicity import score_toxicity
 from logscope.llm.warc import archive_pages
 from logscope.session import prepare_session
 
@@ -51,3 +55,29 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = identify_language(docs, fit_language_model(docs.where(_fold(3) != 1)))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    found = score_toxicity(_table(spark, tables_dir, "documents"),
+                           _table(spark, tables_dir, "labels").where(_fold(3) != 1))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    found = score_quality(_table(spark, tables_dir, "documents"),
+                          _table(spark, tables_dir, "labels").where(_fold(5) != 0))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in a mixture that lifts small sources."""
+    return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat earlier ones, and how many went."""
+    return dedup_lines(_table(spark, tables_dir, "documents")).select("doc_id", "line_dedup.*", "text")
