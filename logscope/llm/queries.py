@@ -11,6 +11,7 @@ from logscope.llm.line_dedup import dedup_lines
 from logscope.llm.mixing import mix_sources
 from logscope.llm.quality_classifier import score_quality
 from logscope.llm.quality_rules import apply_quality_rules
+from logscope.llm.repeated_spans import cut_repeated_spans
 from logscope.llm.simhash import near_duplicate_groups
 from logscope.llm.toxicity import score_toxicity
 from logscope.llm.warc import archive_pages
@@ -81,3 +82,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones, and how many went."""
     return dedup_lines(_table(spark, tables_dir, "documents")).select("doc_id", "line_dedup.*", "text")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return cut_repeated_spans(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
