@@ -28,24 +28,19 @@ from logscope.session import stage
 MAX_EDITS = 2
 MIN_CHARS = 40
 
+# Up to this many matching keys (8 bytes each) are sent to every task.
+SENT_KEYS = 5_000_000
+
 # One edit changes the number of characters of any fixed set by at most one, so
 # these counts rule out most pairs that share a segment but differ elsewhere.
-COUNTED = ("aeiou", "nrstl", "dhcmg", " .,-")
-
-
-def _first_positions(lines: Column) -> Column:
-    """Positions of the lines to compare: visible, and not equal to an earlier one of the text."""
-    ranked = F.sort_array(F.filter(
-        F.transform(lines, lambda line, i: F.struct(line.alias("line"), i.alias("pos"))),
-        lambda x: x["line"].rlike(r"\S")))
-    return ranked
+COUNTED = ("aeiou", "nrstl", "dhcmg", " .,-", "eth", "ao", "nis")
 
 
-def _text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, lines, ranked): all lines, and the visible ones sorted by content and place."""
-    split = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.split(F.col(text_col), "\n").alias("lines"))
-    return split.select("id", _first_positions(F.col("lines")).alias("ranked"))
+def _visible_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, ranked): the lines to compare as (line, pos), sorted so that equal ones are neighbours."""
+    lines = F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("pos")))
+    return docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.sort_array(F.filter(lines, lambda x: x["line"].rlike(r"\S"))).alias("ranked"))
 
 
 def segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -126,33 +121,44 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
         F.getbit(last[f"e{max_edits}"], n_left - n_right + max_edits) == 1)
 
 
+def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Keys that occur in two different lines; ``lines`` is (line_id, line) and may hold copies."""
+    keys = F.array_union(_index_keys(F.col("line"), F.col("n"), max_edits),
+                         _probe_keys(F.col("line"), F.col("n"), max_edits))
+    return lines.select("line_id", F.explode(keys).alias("key")).groupBy("key").agg(
+        F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select("key")
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Ids of lines with an earlier near copy.
+    """(line_id, n_links) of the lines with an earlier near copy, and how many they have.
 
-    ``lines`` holds distinct lines: (line_id, line, first_id, first_pos). Returns
-    (line_id, n_links), the number of earlier near copies.
+    ``lines`` holds the occurrences (id, pos, line, line_id). Most lines share no key
+    with another one, so the keys alone are matched first, and only lines with a
+    shared key carry their text into the join that compares them.
     """
-    counts = [(F.length("line") - F.length(F.translate("line", chars, ""))).alias(f"c{i}")
-              for i, chars in enumerate(COUNTED)]
-    long_lines = lines.where(F.length("line") >= min_chars).select(
-        "line_id", "line", F.length("line").alias("n"), F.struct("first_id", "first_pos").alias("first"), *counts)
-    names = [f"c{i}" for i in range(len(COUNTED))]
-    index = long_lines.select(F.explode(_index_keys(F.col("line"), F.col("n"), max_edits)).alias("key"),
-                              F.col("line_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in names])
-    probes = long_lines.select(F.explode(_probe_keys(F.col("line"), F.col("n"), max_edits)).alias("key"),
-                               F.col("line_id").alias("a"), *names)
-    close = F.lit(True)
-    for c in names:
-        close = close & (F.abs(F.col(c) - F.col(f"b_{c}")) <= max_edits)
-    pairs = stage(probes.join(index, (probes["key"] == index["key"]) & (F.col("a") != F.col("b")) & close)
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stage(long_lines.select("line_id", "line", "first").join(wanted, "line_id"), "line-texts")
-    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"), F.col("first").alias("first_a"))
-    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"), F.col("first").alias("first_b"))
-    links = pairs.join(left, "a").join(right, "b").where(within_edits(F.col("line_a"), F.col("line_b"), max_edits))
-    return links.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")
-                        ).groupBy("line_id").agg(F.count("*").alias("n_links"))
+    long_lines = lines.withColumn("n", F.length("line")).where(F.col("n") >= min_chars)
+    shared = stage(_shared_keys(long_lines, max_edits), "line-keys")
+    if shared.count() <= SENT_KEYS:
+        shared = F.broadcast(shared)
+
+    def with_shared(keys) -> DataFrame:
+        found = long_lines.select("line_id", "id", "pos", "line", F.explode(keys).alias("key")).join(
+            shared, "key", "left_semi")
+        # Copies of a line are one line; it stands where it occurs first.
+        return found.groupBy("key", "line_id").agg(
+            F.min(F.struct("id", "pos")).alias("first"), F.first("line").alias("line"))
+
+    counts = F.array(*[F.length("line") - F.length(F.translate("line", chars, "")) for chars in COUNTED])
+    index = with_shared(_index_keys(F.col("line"), F.col("n"), max_edits)).withColumn("counts", counts)
+    probes = with_shared(_probe_keys(F.col("line"), F.col("n"), max_edits)).withColumn("counts", counts)
+    a, b = probes.alias("a"), index.alias("b")
+    close = F.forall(F.zip_with("a.counts", "b.counts", lambda x, y: F.abs(x - y)), lambda d: d <= max_edits)
+    links = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")) & close
+                   & within_edits(F.col("a.line"), F.col("b.line"), max_edits))
+    later = F.col("a.first") > F.col("b.first")
+    return links.select(F.when(later, F.col("a.line_id")).otherwise(F.col("b.line_id")).alias("line_id"),
+                        F.when(later, F.col("b.line_id")).otherwise(F.col("a.line_id")).alias("earlier")
+                        ).distinct().groupBy("line_id").agg(F.count("*").alias("n_links"))
 
 
 def clean_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
@@ -162,19 +168,19 @@ def clean_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     ``removed`` lists the 0-based numbers of the removed lines; ``n_near`` of them
     have no exact copy before them, only a near one.
     """
-    ranked = _text_lines(docs, id_col, text_col)
-    # Equal lines are neighbours in ``ranked``; only the first of them is compared further.
+    ranked = _visible_lines(docs, id_col, text_col)
+    # Of equal lines in one text only the first is compared further.
     first = F.filter("ranked", lambda x, i: (i == 0) | (x["line"] != F.get("ranked", i - 1)["line"]))
     again = F.filter("ranked", lambda x, i: (i > 0) & (x["line"] == F.get("ranked", i - 1)["line"]))
-    occurrences = ranked.select("id", F.explode(first).alias("x")).select(
-        "id", F.col("x.pos").alias("pos"), F.col("x.line").alias("line"))
-    lines = stage(occurrences.groupBy("line").agg(F.min("id").alias("first_id"), F.min_by("pos", "id").alias("first_pos"),
-                                                  F.count("*").alias("n")).withColumn("line_id", F.xxhash64("line")), "lines")
+    lines = ranked.select("id", F.explode(first).alias("x")).select(
+        "id", F.col("x.pos").alias("pos"), F.col("x.line").alias("line"), F.xxhash64("x.line").alias("line_id"))
+    places = stage(lines.select("id", "pos", "line_id"), "line-places")
     near = near_lines(lines, max_edits, min_chars)
-    repeated = lines.join(near, "line_id", "left").where("n > 1 or n_links is not null").select(
+    repeated = places.groupBy("line_id").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).join(
+        near, "line_id", "left").where("n > 1 or n_links is not null").select(
         "line_id", "first_id", F.col("n_links").isNotNull().alias("near"))
-    across = occurrences.select("id", "pos", F.xxhash64("line").alias("line_id")).join(repeated, "line_id").where(
-        "near or id > first_id").select("id", "pos", (F.col("id") == F.col("first_id")).alias("only_near"))
+    across = places.join(repeated, "line_id").where("near or id > first_id").select(
+        "id", "pos", (F.col("id") == F.col("first_id")).alias("only_near"))
     within = ranked.select("id", F.explode(F.transform(again, lambda x: x["pos"])).alias("pos"), F.lit(False).alias("only_near"))
     return across.unionByName(within).distinct().groupBy("id").agg(
         F.collect_list("pos").alias("removed"), F.count_if("only_near").alias("n_near")).select(

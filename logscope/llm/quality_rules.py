@@ -89,14 +89,14 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE))) > 0)
     words = docs.select(
         F.col(id_col),
-        F.length(F.translate(text, SPACE, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         F.when(F.length(trimmed) > 0, F.split(trimmed, "[ \\t\\n\\x0B\\f\\r]+"))
         .otherwise(F.array().cast("array<string>")).alias("words"))
     n_words = F.size("words")
     hashed = _hash_windows(words).select(
-        id_col, "word_chars", "n_symbols", n_words.cast("long").alias("n_words"),
+        id_col, "n_symbols", n_words.cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
