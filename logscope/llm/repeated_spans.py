@@ -2,15 +2,17 @@
 
 Every string of ``span`` bytes is assigned to an anchor inside it: the place of its
 smallest k-gram hash. Equal strings have equal anchors at equal offsets, so they can
-only be found among strings whose anchor k-gram repeats. Consecutive strings that
-share an anchor are handled as one run:
+only be found among strings whose anchor k-gram repeats. Neighbouring strings that
+share an anchor are handled together as a run, which has two hashes: one of the bytes
+that all of its strings contain, one of all its bytes.
 
-* the k-gram of the run's anchor occurs once in the corpus: no string repeats;
-* the run's whole text occurs again as a run: every string repeats;
-* otherwise the strings of one copy of each such run are hashed and counted.
+* The common bytes occur once in the corpus: none of the strings repeats.
+* All bytes occur again as a run: every string repeats.
+* Otherwise one copy of the run is split into pieces of neighbouring strings, and
+  undecided pieces into single strings, which are judged in the same way.
 
-The last case arises only near the ends of repeated passages, so nearly all text is
-settled with two small rows per few hundred bytes, and no text is compared pairwise.
+Splitting is needed only near the ends of repeated passages, so nearly all text is
+settled with one small row per hundred bytes or so, and no text is compared pairwise.
 
 Defined results: texts are UTF-8 bytes, a null text is empty; strings never cross
 documents and are judged on the input. Rows with equal ids are copies of a document
@@ -31,6 +33,7 @@ from logscope.session import stage
 
 SPAN_BYTES = 400
 GRAM_BYTES = 100
+PIECE = 16
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -92,12 +95,25 @@ def anchor_runs(data: bytes, span: int, gram: int) -> dict[str, np.ndarray] | No
     anchors = (sliding_minimum(ranked, span - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
     last = np.append(first[1:], len(anchors)) - 1
-    at = anchors[first]
-    whole = hashes.of(first, last + span)
-    # A run's text with another anchor place or length is another class.
-    place = ((at - first) * 65_537 + (last - first)).astype(np.uint64)
-    return {"gram": grams[at].view(np.int64), "whole": _mix(whole + place * np.uint64(_BASE)).view(np.int64),
-            "first": first.astype(np.int32), "last": last.astype(np.int32)}
+    return _rows(hashes, first, last, anchors[first], grams[anchors[first]], span)
+
+
+def _rows(hashes: TextHashes, first: np.ndarray, last: np.ndarray, at: np.ndarray, inner: np.ndarray, span: int
+          ) -> dict[str, np.ndarray]:
+    """Runs with starts ``first`` to ``last`` and their hashes; ``place`` packs first, last and anchor."""
+    shape = ((last - first) << 10) | (at - first)
+    whole = _mix(hashes.of(first, last + span) + shape.astype(np.uint64) * np.uint64(_BASE))
+    return {"inner": inner.view(np.int64), "whole": whole.view(np.int64), "place": (first << 20) | shape}
+
+
+def split_run(hashes: TextHashes, place: int, width: int, span: int) -> dict[str, np.ndarray]:
+    """Pieces of at most ``width`` strings of a run, cut at fixed distances from its anchor."""
+    start, end, at = place >> 20, (place >> 20) + ((place >> 10) & 1023), (place >> 20) + (place & 1023)
+    piece = np.arange((at - end) // width, (at - start) // width + 1)
+    first, last = np.maximum(start, at - piece * width - width + 1), np.minimum(end, at - piece * width)
+    common = at - piece * width  # the strings of a whole piece share span - width + 1 bytes from here on
+    inner = _mix(hashes.of(common, common + span - width + 1) + piece.astype(np.uint64) * np.uint64(_BASE))
+    return _rows(hashes, first, last, np.full(len(piece), at), inner, span)
 
 
 def _intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,44 +142,44 @@ def _stacked(parts: list[dict[str, np.ndarray]]) -> pd.DataFrame:
 
 
 def repeated_runs(docs: DataFrame, span: int, gram: int) -> DataFrame:
-    """(id, first, last): starts of strings that occur more than once; ``docs`` is (id, text)."""
-    id_type = docs.schema["id"].dataType.simpleString()
+    """(id, place) of the runs whose strings all occur more than once; ``docs`` is (id, text)."""
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, inner long, whole long, place long, copies long"
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):
                 found = anchor_runs((text or "").encode("utf-8", "surrogatepass"), span, gram)
                 if found:
-                    yield {"id": np.full(len(found["gram"]), doc), **found}
-
-    all_runs = stage(docs.mapInPandas(lambda batches: _frames(runs(batches)), f"id {id_type}, gram long, whole long, first int, last int"), "runs")
-    # One row per distinct run text, then per k-gram: both counted before the shuffle.
-    classes = all_runs.groupBy("gram", "whole").agg(
-        F.count("*").alias("copies"), F.min("id").alias("id"))
-    grams = classes.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("n_classes"))
-    repeated = stage(classes.where("copies > 1").select("whole"), "repeated-runs")
-    settled = all_runs.join(repeated, "whole", "left_semi").select("id", "first", "last")
-
-    mixed = classes.join(grams.where("n_classes > 1").select("gram"), "gram", "left_semi")
-    chosen = all_runs.join(mixed.select("whole", "copies", "id"), ["whole", "id"]).groupBy("whole").agg(
-        F.min("id").alias("id"), F.min_by("first", "first").alias("first"), F.min_by("last", "first").alias("last"),
-        F.first("copies").alias("copies"))
-    by_doc = chosen.groupBy("id").agg(F.collect_list(F.struct("first", "last", "copies")).alias("runs"))
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
-        for batch in batches:
-            for doc, text, found in zip(batch["id"], batch["text"], batch["runs"]):
-                hashes = TextHashes((text or "").encode("utf-8", "surrogatepass")).all_of(span).view(np.int64)
-                for run in found:
-                    part = np.arange(run["first"], run["last"] + 1)
-                    yield {"id": np.full(len(part), doc), "start": part.astype(np.int32), "string": hashes[part],
-                           "copies": np.full(len(part), run["copies"])}
-
-    hashed = stage(docs.dropDuplicates(["id"]).join(by_doc, "id").mapInPandas(
-        lambda batches: _frames(strings(batches)), f"id {id_type}, start int, string long, copies long"), "strings")
-    again = hashed.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    single = hashed.where("copies = 1").join(again, "string", "left_semi")
-    return settled.unionByName(single.select("id", F.col("start").alias("first"), F.col("start").alias("last")))
+                    n = len(found["place"])
+                    yield {"id": np.full(n, doc), **found, "copies": np.ones(n, np.int64)}
+
+    rows = stage(docs.mapInPandas(lambda batches: _frames(anchored(batches)), schema), "runs")
+    repeated = None
+    for width in (PIECE, 1, None):
+        groups = rows.groupBy("inner").agg(F.sum("copies").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        live = stage(rows.join(groups.where("n > 1").select("inner", F.expr("low <> high").alias("mixed")), "inner"), "live-runs")
+        # One row per distinct run; the smallest id stands for all copies.
+        classes = live.groupBy("inner", "whole", "mixed").agg(
+            F.sum("copies").alias("n"), F.min("id").alias("first_id"), F.min_by("place", "id").alias("first_place"))
+        settled = live.where("copies = 1").join(classes.where("n > 1").select("inner", "whole"), ["inner", "whole"], "left_semi"
+                                                ).select("id", "place")
+        repeated = settled if repeated is None else repeated.unionByName(settled)
+        if width is None:
+            return repeated
+        by_doc = classes.where("mixed").groupBy(F.col("first_id").alias("id")).agg(
+            F.collect_list(F.struct(F.col("first_place").alias("place"), F.col("n").alias("copies"))).alias("runs"))
+
+        def split(batches: Iterator[pd.DataFrame], width: int = width) -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for doc, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
+                    hashes = TextHashes((text or "").encode("utf-8", "surrogatepass"))
+                    for run in runs:
+                        found = split_run(hashes, run["place"], width, span)
+                        n = len(found["place"])
+                        yield {"id": np.full(n, doc), **found, "copies": np.full(n, run["copies"])}
+
+        rows = stage(docs.join(by_doc, "id").mapInPandas(
+            lambda batches, split=split: _frames(split(batches)), schema), "run-pieces")
 
 
 def cut_repeated_spans(docs: DataFrame, span: int = SPAN_BYTES, gram: int = GRAM_BYTES, id_col: str = "doc_id",
@@ -175,17 +191,18 @@ def cut_repeated_spans(docs: DataFrame, span: int = SPAN_BYTES, gram: int = GRAM
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     found = repeated_runs(texts.where("id is not null"), span, gram).groupBy("id").agg(
-        F.collect_list("first").alias("first"), F.collect_list(F.col("last")).alias("last"))
+        F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, first, last in zip(batch["id"], batch["text"], batch["first"], batch["last"]):
+            for doc, text, places in zip(batch["id"], batch["text"], batch["places"]):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                if first is None or not len(first):
+                if places is None or not len(places):
                     rows.append((doc, len(data), 0, 0, data))
                     continue
-                starts, ends = _intervals(np.asarray(first, np.int64), np.asarray(last, np.int64) + span)
+                places = np.asarray(places, np.int64)
+                starts, ends = _intervals(places >> 20, (places >> 20) + ((places >> 10) & 1023) + span)
                 kept = b"".join(data[a:b] for a, b in zip(np.append(0, ends), np.append(starts, len(data))))
                 rows.append((doc, len(data), len(data) - len(kept), len(starts), kept))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
