@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.llm.joins import sized, without_ids
 from logscope.session import stage
 
 WINDOW_WORDS = 10
@@ -144,7 +145,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     prints = stage(docs.select(F.col(id_col).alias("id"), document_prints(F.col(text_col)).alias("p"))
                    .select("id", "p.*"), "document-fingerprints")
     shared_prints = prints.select("id", F.explode("fps").alias("fp")).join(wanted, "fp")
-    candidates = shared_prints.groupBy("id").agg(F.collect_set("fp").alias("hits"))
+    candidates = sized(shared_prints.groupBy("id").agg(F.collect_set("fp").alias("hits")), "candidates", 200_000)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """All complete windows of a text that hold one of its shared fingerprints."""
@@ -185,4 +186,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark; rows without an id stay."""
     found = find_contamination(docs, benchmark, id_col, text_col, item_col, item_text_col)
-    return docs.join(found.where("contaminated").select(id_col), id_col, "left_anti").select(docs.columns)
+    return without_ids(docs, found.where("contaminated"), id_col)

@@ -23,14 +23,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logscope.llm.joins import sized
 from logscope.session import stage
 
 MAX_EDITS = 2
 MIN_CHARS = 40
 
-# Up to this many matching keys (8 bytes each) are sent to every task.
-SENT_KEYS = 5_000_000
-
 # One edit changes the number of characters of any fixed set by at most one, so
 # these counts rule out most pairs that share a segment but differ elsewhere.
 COUNTED = ("aeiou", "nrstl", "dhcmg", " .,-", "eth", "ao", "nis")
@@ -43,44 +41,55 @@ def _visible_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(id_col).alias("id"), F.sort_array(F.filter(lines, lambda x: x["line"].rlike(r"\S"))).alias("ranked"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """1-based start and length of segment ``i`` of an even split; longer segments come last."""
+    """0-based start and length of segment ``i`` of an even split; longer segments come last."""
     short = F.floor(length / parts).cast("int")
     n_short = parts - (length - short * parts)
-    return (1 + short * i + F.greatest(F.lit(0), F.lit(i) - n_short)).cast("int"), (
+    return (short * i + F.greatest(F.lit(0), F.lit(i) - n_short)).cast("int"), (
         short + (F.lit(i) >= n_short).cast("int")).cast("int")
 
 
-def _index_keys(line: Column, length: Column, max_edits: int) -> Column:
-    parts = max_edits + 1
-    keys = []
-    for i in range(parts):
-        start, size = segment(length, i, parts)
-        keys.append(F.xxhash64(length, F.lit(i), F.substring(line, start, size)))
-    return F.array(*keys)
+def _wide(line: Column) -> Column:
+    """The line with two bytes per character, so that lengths and substrings need no search for characters.
+
+    Characters that need four bytes become one and the same; that brings lines no
+    further apart, so no near copy is missed.
+    """
+    return F.encode(F.regexp_replace(line, r"[\x{10000}-\x{10FFFF}]", "\ufffd"), "UTF-16BE")
 
 
-def _probe_keys(line: Column, length: Column, max_edits: int) -> Column:
+def _segment_keys(wide: Column, places: list[tuple[int, int, int]], parts: int) -> Column:
+    """Hashes of substrings that may equal a segment of a line: (how much shorter it is, segment, how far moved).
+
+    ``wide`` comes from ``_wide``.
+    """
+    n = F.shiftright(F.octet_length(wide), 1)
+    found = []
+    for shorter, i, move in places:
+        start, size = segment(n - shorter, i, parts)
+        found.append(F.xxhash64(n - shorter, F.lit(i), F.substring(wide, 2 * (start + move) + 1, 2 * size)))
+    return F.array(*found)
+
+
+def _index_keys(wide: Column, max_edits: int) -> Column:
+    return _segment_keys(wide, [(0, i, 0) for i in range(max_edits + 1)], max_edits + 1)
+
+
+def _probe_keys(wide: Column, max_edits: int) -> Column:
     """Keys of every segment that a near copy of equal or smaller length can hold.
 
     If the copy is ``shorter`` characters shorter, segment ``i`` can have moved by at
     most ``i`` places counted from the front and ``max_edits - i`` from the back, or an
     earlier or later segment is unchanged too.
     """
-    parts = max_edits + 1
-    keys = []
-    for shorter in range(max_edits + 1):
-        other = length - shorter
-        for i in range(parts):
-            start, size = segment(other, i, parts)
-            for move in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1):
-                keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + move, size)))
-    return F.array_distinct(F.array(*keys))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    places = [(shorter, i, move) for shorter in range(max_edits + 1) for i in range(max_edits + 1)
+              for move in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1)]
+    return _segment_keys(wide, places, max_edits + 1)
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -122,10 +131,9 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
 
 def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Keys that occur in two different lines; ``lines`` is (line_id, line) and may hold copies."""
-    keys = F.array_union(_index_keys(F.col("line"), F.col("n"), max_edits),
-                         _probe_keys(F.col("line"), F.col("n"), max_edits))
-    return lines.select("line_id", F.explode(keys).alias("key")).groupBy("key").agg(
+    """Keys that occur in two different lines; ``lines`` is (line_id, wide) and may hold copies."""
+    # The probes of a line include its own segments.
+    return lines.select("line_id", F.explode(_probe_keys(F.col("wide"), max_edits)).alias("key")).groupBy("key").agg(
         F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select("key")
 
 
@@ -136,10 +144,8 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     with another one, so the keys alone are matched first, and only lines with a
     shared key carry their text into the join that compares them.
     """
-    long_lines = lines.withColumn("n", F.length("line")).where(F.col("n") >= min_chars)
-    shared = stage(_shared_keys(long_lines, max_edits), "line-keys")
-    if shared.count() <= SENT_KEYS:
-        shared = F.broadcast(shared)
+    long_lines = lines.where(F.length("line") >= min_chars).withColumn("wide", _wide(F.col("line")))
+    shared = sized(_shared_keys(long_lines, max_edits), "line-keys")
 
     def with_shared(keys) -> DataFrame:
         found = long_lines.select("line_id", "id", "pos", "line", F.explode(keys).alias("key")).join(
@@ -149,8 +155,8 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
             F.min(F.struct("id", "pos")).alias("first"), F.first("line").alias("line"))
 
     counts = F.array(*[F.length("line") - F.length(F.translate("line", chars, "")) for chars in COUNTED])
-    index = with_shared(_index_keys(F.col("line"), F.col("n"), max_edits)).withColumn("counts", counts)
-    probes = with_shared(_probe_keys(F.col("line"), F.col("n"), max_edits)).withColumn("counts", counts)
+    index = with_shared(_index_keys(F.col("wide"), max_edits)).withColumn("counts", counts)
+    probes = with_shared(_probe_keys(F.col("wide"), max_edits)).withColumn("counts", counts)
     a, b = probes.alias("a"), index.alias("b")
     close = F.forall(F.zip_with("a.counts", "b.counts", lambda x, y: F.abs(x - y)), lambda d: d <= max_edits)
     links = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")) & close
@@ -190,8 +196,8 @@ def clean_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and (n_lines, n_removed, n_near) in ``line_dedup``."""
-    found = clean_lines(docs, max_edits, min_chars, id_col, text_col).select(
-        F.col(id_col).alias("__id"), F.struct("removed", "n_near").alias("__found"))
+    found = sized(clean_lines(docs, max_edits, min_chars, id_col, text_col).select(
+        F.col(id_col).alias("__id"), F.struct("removed", "n_near").alias("__found")), "removed-lines", 500_000)
     lines = F.split(F.col(text_col), "\n")
     removed = F.col("__found.removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.components import connected_components
+from logscope.llm.joins import without_ids
 from logscope.session import stage
 
 SEED = 42
@@ -130,8 +131,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     never removed.
     """
     groups = stage(near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col), "groups")
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
-    kept = docs.join(copies, id_col, "left_anti")
+    kept = without_ids(docs, groups.where(F.col(id_col) != F.col("component_id")), id_col)
+    if repeated.isEmpty():
+        return kept
     return kept.join(repeated, id_col, "left_anti").unionByName(
         kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns)

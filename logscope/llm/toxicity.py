@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.llm.joins import without_ids
 from logscope.llm.sampling import sample_per_label
 from logscope.session import stage
 
@@ -227,4 +228,4 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_co
                text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``; rows without an id stay."""
     toxic = score_toxicity(docs, labels, id_col, text_col, label_col).where(F.col("score") >= threshold)
-    return docs.join(toxic.select(id_col), id_col, "left_anti").select(docs.columns)
+    return without_ids(docs, toxic, id_col)
