@@ -2,36 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
+from ..session import hadoop_path, scratch_path, stage
 from ..sources.access_records import ACCESS_RECORD_COLUMNS
 from ..tables import read_table
 
 
-def merge_day(day_rows: DataFrame, target: str) -> None:
-    """Upsert one day's records into the Parquet table at ``target``.
+def merge_records(records: DataFrame, target: str) -> DataFrame:
+    """Upsert ``records`` into the Parquet table at ``target`` and return the table.
 
-    Rows with equal log_id are copies of one request, log_date included, so a
-    request always lands in the partition of its own day: the day's partition
-    is replaced by its distinct requests (dynamic partition overwrite). The
-    write commits atomically per job, and running the same day again, or after
-    a stopped run, leaves the same final state.
+    Rows with equal log_id are copies of one request, log_date included, so only
+    the days of the load change: each keeps its stored requests that the load does
+    not hold. The new state of those days is written out first and then replaces
+    their partitions in one commit, so a repeated or stopped run does no harm.
     """
-    (day_rows.dropDuplicates(["log_id"]).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(target))
-
-
-def merge_records(records: DataFrame, target: str) -> DataFrame:
-    """Merge ``records`` day by day, in log_date order, into ``target`` and
-    return the final table."""
     spark = records.sparkSession
-    days = [r["log_date"] for r in records.select("log_date").distinct().orderBy("log_date").collect()]
-    for day in days:
-        merge_day(records.where(F.col("log_date") == F.lit(day)), target)
-    if not days:
-        return records.limit(0).select(*ACCESS_RECORD_COLUMNS)
-    return spark.read.parquet(target).select(*ACCESS_RECORD_COLUMNS)
+    load = stage(records.select(*ACCESS_RECORD_COLUMNS).distinct(), "merge-load")
+    system, path = hadoop_path(spark, target)
+    if system.exists(path):
+        stored = spark.read.schema(load.schema).parquet(target).select(*ACCESS_RECORD_COLUMNS)
+        days = load.select("log_date").distinct()
+        kept = stored.join(days, "log_date", "left_semi").join(load.select("log_id"), "log_id", "left_anti")
+        load = stage(load.unionByName(kept.select(*ACCESS_RECORD_COLUMNS)), "merged-days")
+    (load.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(target))
+    return spark.read.schema(load.schema).parquet(target).select(*ACCESS_RECORD_COLUMNS)
 
 
 def merge_access_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: instants are rendered and bucketed in UTC, AQE
@@ -73,10 +75,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) objects of Hadoop for ``path``, whatever store it names."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused path under the shared checkpoint folder."""
+    """A fresh, unused path under the shared checkpoint folder.
+
+    What is written there is removed when the Python process ends.
+    """
     base = checkpoint_dir(spark)
-    return os.path.join(base, "logscope", f"{label}-{uuid.uuid4().hex}")
+    path = os.path.join(base, "logscope", f"{label}-{uuid.uuid4().hex}")
+    atexit.register(_remove, *hadoop_path(spark, path))
+    return path
+
+
+def _remove(system, path) -> None:
+    """Delete a scratch folder; a Java process that has ended already leaves it behind."""
+    try:
+        system.delete(path, True)
+    except (Py4JError, OSError):
+        pass
 
 
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -35,4 +35,5 @@ def read_requests(spark: SparkSession, tables_dir: str,
     if "log_id" not in wanted:
         wanted.insert(0, "log_id")
     records = read_table(spark, tables_dir, "access_records").select(*wanted)
-    return records.dropDuplicates(["log_id"])
+    # Copies are equal in every column, and a distinct needs no sort.
+    return records.distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.enrich import FEATURE_COLUMNS
 from ..operators.forest.model import Forest, forest_from_nodes
+from ..session import hadoop_path
 from ..tables import read_table
 
 # A version's forest is collected to the driver and broadcast for scoring.
@@ -45,6 +46,18 @@ class Detector:
     forest: Forest
 
 
+def saved_versions(spark: SparkSession, model_dir: str) -> dict[int, str]:
+    """Detector versions that training saved below ``model_dir``, each with its folder."""
+    system, pattern = hadoop_path(spark, f"{model_dir}/*/forest_meta.parquet")
+    found = {}
+    for status in system.globStatus(pattern) or []:
+        folder = status.getPath().getParent().toString()
+        if not folder.rpartition("/")[2].startswith("_"):  # not a run that has yet to finish
+            for row in forest_meta(spark, folder).select("version").distinct().collect():
+                found[int(row["version"])] = folder
+    return found
+
+
 def latest_version(spark: SparkSession, tables_dir: str) -> int:
     row = forest_meta(spark, tables_dir).agg(F.max("version").alias("v")).first()
     if row is None or row["v"] is None:
@@ -53,7 +66,17 @@ def latest_version(spark: SparkSession, tables_dir: str) -> int:
 
 
 def load_detector(spark: SparkSession, tables_dir: str, version: int | None = None) -> Detector:
-    """Load one detector version (default: the greatest) for scoring."""
+    """Load one detector version (default: the greatest) for scoring.
+
+    ``tables_dir`` holds the detector tables, or is a folder of saved models.
+    """
+    system, meta_table = hadoop_path(spark, f"{tables_dir}/forest_meta.parquet")
+    if not system.exists(meta_table):
+        saved = saved_versions(spark, tables_dir)
+        version = version or max(saved, default=0)
+        if version not in saved:
+            raise ValueError(f"no saved detector version in {tables_dir}")
+        tables_dir = saved[version]
     if version is None:
         version = latest_version(spark, tables_dir)
     meta = forest_meta(spark, tables_dir).where(F.col("version") == version).first()
