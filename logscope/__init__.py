@@ -9,7 +9,7 @@ Layout:
     functions/  column expressions (parsing, coercion, formatting)
     sources/    table readers: access records, raw log lines, saved detectors
     operators/  DataFrame -> DataFrame building blocks (buckets, enrichment,
-                rules, isolation forest, reports, sketches)
+                rules, isolation forest, reports)
     plans/      end-to-end jobs taking (spark, tables_dir)
     streaming/  Structured Streaming jobs over arriving log lines
 """

@@ -4,9 +4,10 @@
 quantile at position q * (n - 1) of the ascending values by histogram
 refinement: each round splits every group's current value range into
 ``BUCKETS`` equal-width buckets with one distributed ``groupBy`` (at most
-groups x BUCKETS result rows), keeps the buckets holding the needed ranks and
-narrows the range to their exact minimum and maximum. When a range holds few
-enough values they are sorted directly. No task and no driver step ever sees
+groups x BUCKETS result rows) and narrows the range to the exact minimum and
+maximum of the bucket holding the needed ranks. Two ranks in different buckets
+are the maximum of one and the minimum of the next, so every round narrows the
+range or ends. When a range holds few enough values they are sorted directly. No task and no driver step ever sees
 a whole column, and no single task merges per-partition buffers of the
 whole input (as an exact or approximate global percentile aggregate would).
 """
@@ -22,7 +23,6 @@ from ..session import stage
 
 BUCKETS = 4096
 FINAL_VALUES = 100_000
-MAX_ROUNDS = 64
 
 
 def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence[str] = ()) -> DataFrame:
@@ -40,69 +40,54 @@ def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence
         k = int(math.floor(pos))
         state[key] = {"n": r["n"], "pos": pos, "k": k, "k2": min(k + 1, r["n"] - 1), "lo": r["lo"],
                       "hi": r["hi"], "below": 0, "count": r["n"]}
-    open_keys = [key for key, st in state.items() if st["lo"] != st["hi"] and st["count"] > FINAL_VALUES]
-    rounds = 0
-    while open_keys and rounds < MAX_ROUNDS:
-        rounds += 1
-        ranges = spark.createDataFrame(
-            [key + (state[key]["lo"], state[key]["hi"]) for key in open_keys],
-            ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["_lo double", "_hi double"]))
-        inside = (vals.join(F.broadcast(ranges), groups) if groups else vals.crossJoin(F.broadcast(ranges))) \
-            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(BUCKETS))
+    found = {key: st["lo"] for key, st in state.items() if st["lo"] == st["hi"]}
+    types = [f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups]
+
+    def inside(keys: list[tuple]) -> DataFrame:
+        """The values within the current ranges of some groups."""
+        ranges = F.broadcast(spark.createDataFrame([key + (state[key]["lo"], state[key]["hi"]) for key in keys],
+                                                   ", ".join(types + ["_lo double", "_hi double"])))
+        joined = vals.join(ranges, groups) if groups else vals.crossJoin(ranges)
+        return joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+
+    def between(st: dict, low: float, high: float) -> float:
+        frac = st["pos"] - st["k"]
+        return low + (high - low) * frac if frac else low
+
+    while open_keys := [key for key, st in state.items() if key not in found and st["count"] > FINAL_VALUES]:
+        # The smallest positive double keeps a range of very close values divisible.
+        width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(float(BUCKETS)), F.lit(math.ulp(0.0)))
         bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1))
-        hist = inside.groupBy(*groups, bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")).collect()
         by_key: dict = {}
-        for r in hist:
+        for r in inside(open_keys).groupBy(*groups, bucket.alias("_b")).agg(
+                F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")).collect():
             by_key.setdefault(tuple(r[g] for g in groups), []).append(r)
         for key in open_keys:
-            st = state[key]
-            cum = st["below"]
-            first = last = None
-            below_first = None
-            for r in sorted(by_key.get(key, []), key=lambda r: r["_b"]):
-                if first is None and cum + r["c"] > st["k"]:
-                    first, below_first = r, cum
-                if cum + r["c"] > st["k2"]:
-                    last = r
+            st, buckets = state[key], sorted(by_key[key], key=lambda r: r["_b"])
+            for i, r in enumerate(buckets):
+                if st["below"] + r["c"] > st["k"]:
                     break
-                cum += r["c"]
-            span = [r for r in by_key[key] if first["_b"] <= r["_b"] <= last["_b"]]
-            st.update(lo=first["mn"], hi=last["mx"], below=below_first, count=sum(r["c"] for r in span))
-        open_keys = [key for key in open_keys if state[key]["lo"] != state[key]["hi"]
-                     and state[key]["count"] > FINAL_VALUES]
-    results = []
-    pending = [key for key, st in state.items() if st["lo"] != st["hi"]]
-    for key, st in state.items():
-        if st["lo"] == st["hi"]:
-            results.append(key + (st["n"], st["lo"]))
+                st["below"] += r["c"]
+            if st["below"] + r["c"] <= st["k2"]:
+                # The two ranks lie on both sides of a bucket edge.
+                found[key] = between(st, r["mx"], buckets[i + 1]["mn"])
+            elif r["mn"] == r["mx"]:
+                found[key] = r["mn"]
+            else:
+                st.update(lo=r["mn"], hi=r["mx"], count=r["c"])
+    pending = [key for key in state if key not in found]
     if pending:
-        ranges = spark.createDataFrame(
-            [key + (state[key]["lo"], state[key]["hi"]) for key in pending],
-            ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["_lo double", "_hi double"]))
-        inside = (vals.join(F.broadcast(ranges), groups) if groups else vals.crossJoin(F.broadcast(ranges))) \
-            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
         order = Window.partitionBy(*groups).orderBy("_v") if groups else Window.orderBy("_v")
-        ranked = inside.withColumn("_r", F.row_number().over(order) - 1)
-        picked: dict = {}
         wanted = {key: (state[key]["k"] - state[key]["below"], state[key]["k2"] - state[key]["below"])
                   for key in pending}
-        ranks = spark.createDataFrame(
-            [key + (r,) for key in pending for r in set(wanted[key])],
-            ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["_r long"]))
-        for r in ranked.join(F.broadcast(ranks), [*groups, "_r"]).collect():
-            key = tuple(r[g] for g in groups)
-            if r["_r"] in wanted[key]:
-                picked.setdefault(key, {})[r["_r"]] = r["_v"]
+        ranks = spark.createDataFrame([key + (r,) for key in pending for r in set(wanted[key])],
+                                      ", ".join(types + ["_r long"]))
+        picked = {(tuple(r[g] for g in groups), r["_r"]): r["_v"] for r in inside(pending).withColumn(
+            "_r", F.row_number().over(order) - 1).join(F.broadcast(ranks), [*groups, "_r"]).collect()}
         for key in pending:
-            st = state[key]
-            a = picked[key][st["k"] - st["below"]]
-            b = picked[key][st["k2"] - st["below"]]
-            frac = st["pos"] - st["k"]
-            results.append(key + (st["n"], a + (b - a) * frac if frac else a))
-    schema = ", ".join([f"`{g}` {vals.schema[g].dataType.simpleString()}" for g in groups] + ["n long", "quantile double"])
-    return spark.createDataFrame(results, schema)
+            found[key] = between(state[key], *[picked[key, r] for r in wanted[key]])
+    return spark.createDataFrame([key + (st["n"], found[key]) for key, st in state.items()],
+                                 ", ".join(types + ["n long", "quantile double"]))
 
 
 def exact_quantile(df: DataFrame, value: str, q: float) -> tuple[float | None, int]:

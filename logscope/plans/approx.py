@@ -1,18 +1,16 @@
 """Approximate variants for very large batches, each with a bounded error:
 percentiles from mergeable quantile sketches, distinct counts from
-HyperLogLog++, heavy hitters from Misra-Gries summaries and rare agents from a
-count-min sketch."""
+HyperLogLog++ and heavy hitters from frequent-item sketches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.detect import score_enriched
-from ..operators.enrich import FEATURE_COLUMNS, enrich
+from ..operators.enrich import FEATURE_COLUMNS, enrich, rare_user_agents
 from ..operators.joins import attach
 from ..operators.quantiles import nearest_rank_values, rank_value, weighted_rank_value
 from ..session import stage
-from ..operators.sketches import count_min, count_min_estimates, misra_gries
 from ..sources.access_records import read_requests
 from ..sources.detector import load_detector
 from .features import prepared_requests
@@ -89,29 +87,26 @@ def approx_unique_ips_10min(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("bucket_start", F.coalesce("exact", "estimate").alias("unique_ips_10min")))
 
 
-HEAVY_HITTER_COUNTERS = 2_000
+REPORTED_PER_10K = 75
+TRACKED_ENDPOINTS = 10_000
 
 
 def approx_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Endpoints carrying at least 1 % of requests, with Misra-Gries counts
-    (under by at most 0.05 % of requests); reported from 0.75 %."""
-    df = prepared_requests(spark, tables_dir, ["request"]).select("endpoint")
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    hitters = misra_gries(df, "endpoint", HEAVY_HITTER_COUNTERS)
-    return (hitters.crossJoin(F.broadcast(total)).where(F.col("estimate") * 10_000 >= F.col("_n") * 75)
-                   .select("endpoint", F.col("estimate").alias("requests")))
+    """Endpoints carrying at least 1 % of requests, with counts from a sketch
+    of the most frequent items (off by less than 0.1 % of requests); reported
+    from 0.75 %, so at most 133 endpoints can qualify."""
+    df = prepared_requests(spark, tables_dir, ["request"])
+    most = 10_000 // REPORTED_PER_10K + 1
+    top = df.agg(F.count(F.lit(1)).alias("_n"),
+                 F.expr(f"approx_top_k(endpoint, {most}, {TRACKED_ENDPOINTS})").alias("_top"))
+    return (top.select("_n", F.inline("_top").alias("endpoint", "requests"))
+               .where(F.col("requests") * 10_000 >= F.col("_n") * REPORTED_PER_10K).select("endpoint", "requests"))
 
 
 def approx_rare_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Agents under 0.5 % of requests by a count-min sketch (over-estimates by
-    at most about 0.02 % of requests with high probability)."""
-    df = read_requests(spark, tables_dir, ["http_user_agent"])
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    sketch = count_min(df, "http_user_agent")
-    agents = df.where(F.col("http_user_agent").isNotNull()).select("http_user_agent").distinct()
-    est = count_min_estimates(agents, "http_user_agent", sketch)
-    return (est.crossJoin(F.broadcast(total)).where(F.col("estimate") * 200 < F.col("_n"))
-               .select("http_user_agent", F.col("estimate").alias("requests")))
+    """Agents under 0.5 % of requests. Every rare agent is a row of the result, so
+    a plain grouped count is cheaper than any sketch, and exact."""
+    return rare_user_agents(read_requests(spark, tables_dir, ["http_user_agent"]))
 
 
 def approx_calibrate_offset(spark: SparkSession, tables_dir: str) -> DataFrame:

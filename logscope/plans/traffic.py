@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.buckets import five_minute_stats, minute_counts, ten_minute_clients
-from ..operators.enrich import enrich
 from ..operators.joins import attach
-from ..operators.thresholds import p98_thresholds
+from ..operators.thresholds import P98
 from ..sources.access_records import read_requests
 from .features import prepared_requests
 from .oracle import REQUESTS_CTE
@@ -79,13 +78,16 @@ SELECT date_trunc('hour', ts) AS hour_start,
 FROM flags WHERE ts IS NOT NULL GROUP BY ALL"""
 
 
+def _above_p98(buckets: DataFrame, value: str) -> DataFrame:
+    """The buckets whose value exceeds its 98th percentile over all requests."""
+    threshold = buckets.agg(F.percentile(value, P98, F.col("requests")).alias("_p98"))
+    return buckets.crossJoin(F.broadcast(threshold)).where(F.col(value) > F.col("_p98")).drop("_p98")
+
+
 def error_burst_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-minute buckets whose error share exceeds the batch's p98 threshold."""
-    en = enrich(read_requests(spark, tables_dir, ["timestamp", "response_status", "request_time"]),
-                materialize=False)
-    th = p98_thresholds(en).select("p98_error_rate_5min")
-    return (en.five.crossJoin(F.broadcast(th)).where(F.col("error_rate_5min") > F.col("p98_error_rate_5min"))
-              .select("bucket_start", "requests", "error_rate_5min"))
+    five = five_minute_stats(prepared_requests(spark, tables_dir, ["timestamp", "response_status"]))
+    return _above_p98(five.select("bucket_start", "requests", "error_rate_5min"), "error_rate_5min")
 
 
 ERROR_BURST_WINDOWS_SQL = REQUESTS_CTE + """
@@ -94,12 +96,8 @@ SELECT b5 AS bucket_start, requests, error_rate_5min FROM m5, p98 WHERE error_ra
 
 def traffic_spike_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes whose request count exceeds the p98 of per-request minute counts."""
-    en = enrich(read_requests(spark, tables_dir, ["timestamp", "remote_addr", "request_time"]),
-                materialize=False)
-    th = p98_thresholds(en).select("p98_requests_per_minute")
-    return (en.minute.crossJoin(F.broadcast(th))
-              .where(F.col("requests_per_minute") > F.col("p98_requests_per_minute"))
-              .select("bucket_start", "requests_per_minute"))
+    minutes = minute_counts(prepared_requests(spark, tables_dir, ["timestamp", "remote_addr"]))
+    return _above_p98(minutes, "requests_per_minute").select("bucket_start", "requests_per_minute")
 
 
 TRAFFIC_SPIKE_MINUTES_SQL = REQUESTS_CTE + """
@@ -161,12 +159,14 @@ def hot_endpoint_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site-day's three busiest endpoints and their share of its traffic."""
     df = prepared_requests(spark, tables_dir, ["site", "log_date", "request"])
     counts = df.groupBy("site", "log_date", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
-    w = Window.partitionBy("site", "log_date")
-    ranked = counts.withColumn("rank", F.row_number().over(w.orderBy(F.desc("requests"), F.asc("endpoint"))))
-    ranked = ranked.withColumn("_total", F.sum("requests").over(w))
-    return (ranked.where(F.col("rank") <= TOP_ENDPOINTS_PER_DAY)
-                  .select("site", "log_date", "rank", "endpoint", "requests",
-                          (F.col("requests") / F.col("_total")).alias("share")))
+    # With the totals kept out of the window, each task drops all but its own top three before the shuffle.
+    busiest_first = Window.partitionBy("site", "log_date").orderBy(F.desc("requests"), F.asc("endpoint"))
+    top = counts.withColumn("rank", F.row_number().over(busiest_first)).where(F.col("rank") <= TOP_ENDPOINTS_PER_DAY)
+    totals = counts.groupBy(F.col("site").alias("_site"), F.col("log_date").alias("_date")).agg(
+        F.sum("requests").alias("_total"))
+    same_day = F.col("site").eqNullSafe(F.col("_site")) & F.col("log_date").eqNullSafe(F.col("_date"))
+    return top.join(totals, same_day).select("site", "log_date", "rank", "endpoint", "requests",
+                                             (F.col("requests") / F.col("_total")).alias("share"))
 
 
 HOT_ENDPOINT_SHARE_SQL = REQUESTS_CTE + """

@@ -20,3 +20,11 @@ def test_grouped_exact_quantile(spark, monkeypatch, q):
         assert got[g][1] == pytest.approx(float(np.quantile(part, q)), rel=1e-12, abs=1e-12)
     whole, n = quantiles.exact_quantile(df, "v", q)
     assert n == len(vals) and whole == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
+
+
+def test_ranks_on_neighbouring_tied_values(spark, monkeypatch):
+    """Many copies of two neighbouring doubles, with one wanted rank on each."""
+    monkeypatch.setattr(quantiles, "FINAL_VALUES", 10)
+    for low, high in [(1.0, 2.0), (1.0, float(np.nextafter(1.0, 2.0))), (0.0, 5e-324)]:
+        df = spark.createDataFrame([(v,) for v in [-9.0] + [low] * 499 + [high] * 499 + [9.0]], "v double")
+        assert quantiles.exact_quantile(df, "v", 0.5) == (low + (high - low) / 2, 1000)
