@@ -3,8 +3,9 @@
 Each source is cut into blocks of equal size. A source of weight w must have had
 its j-th block by time j / w and cannot have it before (j - 1) / w; always taking
 the block that is due first keeps every source within one block of its exact share
-at every moment. With weights in whole parts of a period the timetable repeats, so
-one period is worked out once, and every block finds its slot with a join.
+at every moment, however long the corpus is. The weights are used as they are, as
+whole numbers in proportion to them. The timetable has one entry per block and is
+worked out up front, and every document finds its slot with a join.
 
 Defined results: no document is dropped or repeated. When a source runs out, its
 slots stay empty and the others go on in their proportions; ``on_target`` marks
@@ -16,54 +17,58 @@ an empty result. Columns other than the id, the source and the text are ignored.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.session import stage
 
-PERIOD = 1_000
 BLOCK_CHARS = 1 << 16
 ROWS_PER_BUCKET = 50_000
+# A timetable of at most this many blocks is sent to every task; a longer one is shuffled.
+SENT_BLOCKS = 500_000
 
 
-def whole_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Weights as whole parts of ``period``: largest remainders, at least one part each."""
-    if len(weights) > period:
-        raise ValueError("the period must have at least one slot per source")
+def exact_shares(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportions of the weights."""
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_remainder[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def timetable(shares: Mapping[str, int]) -> list[str]:
-    """The source of every slot of one period: of the released blocks the earliest deadline goes first."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), s, 1) for s, n in sorted(shares.items())]  # release, deadline, source, block
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = lcm(*(x.denominator for x in exact.values()))
+    return {s: int(x * unit) for s, x in exact.items()}
+
+
+def timetable(shares: Mapping[str, int], blocks: Mapping[str, int]) -> dict[str, array]:
+    """The slots of the first ``blocks`` blocks of every source: of the released blocks the earliest deadline goes first.
+
+    A source that has had its blocks keeps its turns, which stay empty.
+    """
+    total = sum(shares.values())
+    slots = {s: array("q") for s in shares}
+    waiting = [(0, -(-total // n), s, 1) for s, n in sorted(shares.items())]  # release, deadline, source, block
     heapq.heapify(waiting)
-    ready, slots = [], []
-    for now in range(period):
+    ready, now, missing = [], 0, sum(blocks.values())
+    while missing:
         while waiting and waiting[0][0] <= now:
             _, deadline, source, block = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, source, block))
         _, source, block = heapq.heappop(ready)
-        slots.append(source)
+        if block <= blocks[source]:
+            slots[source].append(now)
+            missing -= 1
         n = shares[source]
-        if block < n:
-            heapq.heappush(waiting, (block * period // n, -(-(block + 1) * period // n), source, block + 1))
+        heapq.heappush(waiting, (block * total // n, -(-(block + 1) * total // n), source, block + 1))
+        now += 1
     return slots
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.5,
-                block_chars: int = BLOCK_CHARS, period: int = PERIOD, id_col: str = "doc_id",
+                block_chars: int = BLOCK_CHARS, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text") -> DataFrame:
     """(id, source, block, slot, place, on_target) of every document.
 
@@ -84,13 +89,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
         weights = {s: max(size, 1) ** smoothing for s, (_, size) in totals.items()}
     if missing := sorted(set(totals) - set(weights)):
         raise ValueError(f"sources without a weight: {missing[:5]}")
-    weights = {s: weights[s] for s in totals}
-    shares = whole_shares(weights, max(period, 10 * len(weights))) if totals else {}
-    slots, turn = [], dict.fromkeys(shares, 0)
-    for slot, source in enumerate(timetable(shares)):
-        slots.append((source, turn[source], slot, shares[source]))
-        turn[source] += 1
-    plan = spark.createDataFrame(slots, "source string, turn long, in_period long, per_period long")
+    # One block more than a source fills: its slot is the first that stays empty.
+    blocks = {s: -(-max(size, 1) // block_chars) + 1 for s, (_, size) in totals.items()}
+    slots = timetable(exact_shares({s: weights[s] for s in totals}), blocks)
+    plan = spark.createDataFrame(pa.table({
+        "source": pa.array([s for s, n in blocks.items() for _ in range(n)], pa.string()),
+        "block": pa.array([j for n in blocks.values() for j in range(n)], pa.int64()),
+        "slot": pa.array([slot for s in blocks for slot in slots[s]], pa.int64())}))
+    if sum(blocks.values()) <= SENT_BLOCKS:
+        plan = F.broadcast(plan)
 
     # Running sizes within a source come from sums per bucket plus a running sum inside
     # each bucket, so a source of any size is spread over many tasks.
@@ -104,16 +111,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     placed = dealt.withColumn("inside", F.coalesce(inside, F.lit(0))).join(offsets, ["source", "bucket"]).withColumn(
         "start", F.col("offset") + F.col("inside")).withColumn("block", F.floor(F.col("start") / block_chars))
 
-    # A source's first empty slot is that of the block after its last one.
-    ends = []
-    total_slots = len(slots)
-    place_of = {(source, n): slot for source, n, slot, _ in slots}
-    for source, (_, size) in totals.items():
-        full = -(-max(size, 1) // block_chars)
-        ends.append(full // shares[source] * total_slots + place_of[source, full % shares[source]])
-    parts = plan.groupBy("source").agg(F.first("per_period").alias("parts"))
-    return placed.join(F.broadcast(parts), "source").withColumn("turn", F.col("block") % F.col("parts")).join(
-        F.broadcast(plan), ["source", "turn"]).select(
-        F.col("id").alias(id_col), "source", "block",
-        (F.floor(F.col("block") / F.col("per_period")) * total_slots + F.col("in_period")).alias("slot"),
-        F.col("start").alias("place")).withColumn("on_target", F.col("slot") < min(ends, default=0))
+    first_empty = min((x[-1] for x in slots.values()), default=0)
+    return placed.join(plan, ["source", "block"]).select(
+        F.col("id").alias(id_col), "source", "block", "slot", F.col("start").alias("place"),
+        (F.col("slot") < first_empty).alias("on_target"))

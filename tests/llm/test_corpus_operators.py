@@ -161,13 +161,15 @@ def test_line_dedup_keeps_first_occurrences(spark):
 
 
 def test_mixture_stays_within_one_block_of_target_weights(corpus):
-    for _ in range(20):
-        weights = {str(i): random.random() + 0.01 for i in range(random.randint(1, 20))}
-        shares = mixing.whole_shares(weights, 500)
-        had = collections.Counter()
-        for now, source in enumerate(mixing.timetable(shares), 1):
-            had[source] += 1
-            assert all(abs(had[s] - now * n / 500) < 1 for s, n in shares.items())
+    many = {str(i): 1.0 for i in range(199)} | {"large": 21.0}
+    for weights in [{"a": 0.4, "b": 0.3, "c": 0.2, "d": 0.1}, many] + [
+            {str(i): random.random() + 0.01 for i in range(random.randint(1, 20))} for _ in range(20)]:
+        total = sum(weights.values())
+        slots = mixing.timetable(mixing.exact_shares(weights), {s: int(10_000 * w / total) for s, w in weights.items()})
+        assert len({now for x in slots.values() for now in x}) == sum(map(len, slots.values()))
+        for s, w in weights.items():  # the share is furthest off just before and just after a block
+            assert all(abs(n - now * w / total) < 1 + 1e-9 and abs(n + 1 - (now + 1) * w / total) < 1 + 1e-9
+                       for n, now in enumerate(slots[s]))
     placed = mixing.mix_sources(corpus, block_chars=500).collect()
     assert sorted(r.doc_id for r in placed) == sorted(texts_of(corpus))
     blocks = {(r.source, r.block, r.slot) for r in placed}
