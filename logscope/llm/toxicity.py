@@ -1,17 +1,17 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Labelled texts are indexed by the words that tell the labels apart. The index is
-inverted and cut into blocks of examples with the largest weight of every word per
-block, so a search skips blocks that cannot hold one of the nearest examples and
-still returns exactly those. Their votes, weighted by similarity, are calibrated
-on the examples themselves (each one searched without itself), and the nearest
-examples are returned as evidence.
+Every word of the labelled examples is indexed with its weight. A text's words look
+up their examples in the inverted index, which gives the cosine with every example
+that shares a word, and the nearest ones are returned as evidence. The score joins
+their votes with how surely the text's words lean towards toxic examples; both are
+calibrated on the examples themselves, each one judged without itself.
 
 Defined results: texts without an indexed word, null and empty ones included, get
 the score of a text without evidence. Without labelled examples of both kinds
 every score is the share of toxic examples (zero without any). Whole texts are
 read, repeated rows get equal scores, an empty table gives an empty result, and
-only the id and the text are used, so other columns may have any name.
+only the id and the text are used, so other columns may have any name. Words that no
+example holds have no weight.
 """
 
 from __future__ import annotations
@@ -28,13 +28,9 @@ from logscope.llm.sampling import sample_per_label
 from logscope.session import stage
 
 EXAMPLES_PER_LABEL = 5_000
-VOCABULARY = 4_096
-MIN_EXAMPLES_WITH_WORD = 3
-MIN_SHARE_WITH_WORD = 0.005
-MIN_CHI_SQUARE = 15.0
-MIN_LIFT = 4.0
 NEIGHBOURS = 20
-BLOCK = 128
+# Standard errors taken off a word's lean, so that rare words count by what is known of them.
+CAUTION = 1.5
 
 # Digits and ASCII punctuation separate words.
 _SEPARATED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -45,50 +41,33 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_SEPARATED).split()
 
 
-class BlockMaxIndex:
-    """Inverted index over example vectors with the largest weight per word and block.
-
-    Vectors are lists of (word numbers, weights) with unit length.
-    """
+class ExampleIndex:
+    """Inverted index over example vectors, lists of (word numbers, weights) with unit length."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_words: int):
         self.size = len(vectors)
-        n_blocks = -(-self.size // BLOCK)
         example = np.repeat(np.arange(self.size), [len(w) for w, _ in vectors])
         word = np.concatenate([w for w, _ in vectors] or [np.zeros(0, np.int64)]).astype(np.int64)
         weight = np.concatenate([x for _, x in vectors] or [np.zeros(0)])
-        order = np.lexsort((example, word))
+        order = np.argsort(word, kind="stable")
         self.example, self.weight = example[order], weight[order]
-        cell = word[order] * n_blocks + self.example // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(n_words * n_blocks + 1))
-        self.largest = np.zeros(n_words * n_blocks)
-        np.maximum.at(self.largest, cell, self.weight)
-        self.largest = self.largest.reshape(n_words, n_blocks)
-        self.n_blocks = n_blocks
+        self.starts = np.searchsorted(word[order], np.arange(n_words + 1))
 
     def nearest(self, words: np.ndarray, weights: np.ndarray, k: int, without: int = -1
                 ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples (fewer if fewer share a word) and their cosines."""
         if not len(words) or not self.size:
             return np.zeros(0, np.int64), np.zeros(0)
-        bound = weights @ self.largest[words]
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            # Rounding aside, no example of this or a later block can beat the k-th one.
-            if bound[block] <= 0 or (len(best) == k and bound[block] < cosine[-1] - 1e-12):
-                break
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(words, weights):
-                a, b = self.starts[word * self.n_blocks + block], self.starts[word * self.n_blocks + block + 1]
-                scores[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            if without // BLOCK == block and without >= 0:
-                scores[without % BLOCK] = 0
-            found = np.flatnonzero(scores)
-            best = np.concatenate([best, found + block * BLOCK])
-            cosine = np.concatenate([cosine, scores[found]])
-            top = np.lexsort((best, -cosine))[:k]  # ties go to the first example
-            best, cosine = best[top], cosine[top]
-        return best, cosine
+        starts, ends = self.starts[words], self.starts[words + 1]
+        parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+        shares = np.concatenate([self.weight[part] for part in parts]) * np.repeat(weights, ends - starts)
+        cosine = np.bincount(np.concatenate([self.example[part] for part in parts]), shares, self.size)
+        if without >= 0:
+            cosine[without] = 0
+        least = np.partition(cosine, self.size - k)[self.size - k] if k < self.size else 0
+        near = np.flatnonzero((cosine >= least) & (cosine > 0))
+        near = near[np.lexsort((near, -cosine[near]))[:k]]  # ties go to the first example
+        return near, cosine[near]
 
 
 @dataclass
@@ -96,28 +75,39 @@ class ToxicityModel:
     """Indexed examples, word weights and the calibration of their votes."""
 
     idf: np.ndarray
-    index: BlockMaxIndex
+    index: ExampleIndex
     labels: np.ndarray
     ids: list[str]
+    with_word: np.ndarray  # different example texts of label 0 and 1 that hold each word
+    n_texts: np.ndarray  # different example texts of label 0 and 1
+    usual_length: float
     coefficients: np.ndarray
 
-    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = np.asarray(words, np.int64)
         weights = (1 + np.log(np.asarray(counts, float))) * self.idf[words] if len(words) else np.zeros(0)
-        norm = float(np.sqrt((weights ** 2).sum()))
-        return words, weights / max(norm, 1e-12), norm
+        return words, weights / max(float(np.sqrt((weights ** 2).sum())), 1e-12)
 
-    def evidence(self, words: np.ndarray, weights: np.ndarray, norm: float, n_words: int, without: int = -1) -> tuple:
-        """Features of the vote, and the examples behind it.
+    def leans(self, words: np.ndarray, own: int | None = None) -> np.ndarray:
+        """How much more often each word occurs in toxic examples, at the cautious end; 0 if that is unsure.
 
-        How much a vote says grows with the weight of the text's indexed words and
-        falls with the length of the text they stand in.
+        ``own`` is the label under which the text itself was counted, if it was.
         """
+        clean, toxic = self.with_word[0, words] - (own == 0), self.with_word[1, words] - (own == 1)
+        odds = np.log((toxic + 0.5) / (self.n_texts[1] + 1)) - np.log((clean + 0.5) / (self.n_texts[0] + 1))
+        return np.maximum(odds - CAUTION * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
+
+    def evidence(self, words: np.ndarray, weights: np.ndarray, n_words: int, without: int = -1,
+                 own: int | None = None) -> tuple:
+        """Features of the score, and the examples behind it."""
         near, cosine = self.index.nearest(words, weights, NEIGHBOURS, without)
-        vote = float((cosine * self.labels[near]).sum() / cosine.sum()) if len(near) else 0.0
-        strength = np.log1p(norm)
-        length = np.log1p(n_words) if len(near) else 0.0
-        return np.array([1.0, vote, vote * strength, vote * length, (1 - vote) * strength]), near, cosine
+        if not len(words):
+            return np.array([1.0, 0, 0, 0, 0, 0]), near, cosine
+        toxic = cosine * self.labels[near]
+        vote = toxic.sum() / cosine.sum() if len(near) else 0.0
+        ahead = toxic.max(initial=0) - (cosine - toxic).max(initial=0)
+        leans = self.leans(words, own)
+        return np.array([1.0, vote, ahead, leans.sum(), leans.max(), np.log1p(n_words) - self.usual_length]), near, cosine
 
     def score(self, words: np.ndarray, counts: np.ndarray, n_words: int) -> tuple[float, list[tuple[str, int, float]]]:
         features, near, cosine = self.evidence(*self.vector(words, counts), n_words)
@@ -138,30 +128,15 @@ def _fit_calibration(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return beta
 
 
-def telling_words(examples: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The words that speak most for label 1 (by chi-square), at most ``size``.
-
-    A word must be ``MIN_LIFT`` times as frequent among examples of label 1 as among
-    the others, else common words would drown the telling ones, and occur in more
-    than a few of them, as copies of one text share all its words. ``examples`` holds (text, label); counting runs in Spark.
-    """
+def example_words(texts: DataFrame) -> list[str]:
+    """Every word of the column ``text``, in order."""
 
     @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [w.decode("utf-8", "replace") for w in set(words_of(t))])
-
-    totals = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
-    n1, n0 = totals.get(1, 0), totals.get(0, 0)
-    if not n1 or not n0:
-        return []
-    a, b = F.col("a").cast("double"), F.col("b").cast("double")  # examples of label 1 and 0 with the word
-    chi = (n1 + n0) * (a * (n0 - b) - b * (n1 - a)) ** 2 / (n1 * n0 * (a + b) * F.greatest(F.lit(n1 + n0) - a - b, F.lit(0.5)))
-    counted = examples.select("label", F.explode(distinct_words("text")).alias("word")).groupBy("word").agg(
-        F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
-    least = max(MIN_EXAMPLES_WITH_WORD, MIN_SHARE_WITH_WORD * n1)
-    top = counted.where(a >= least).withColumn("chi", chi).where(
-        (F.col("chi") >= MIN_CHI_SQUARE) & (a * n0 >= MIN_LIFT * b * n1))
-    return [row["word"] for row in top.orderBy(F.desc("chi"), "word").limit(size).select("word").collect()]
+    def distinct_words(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda t: [w.decode("utf-8", "replace") for w in set(words_of(t))])
+
+    found = texts.select(F.explode(distinct_words("text")).alias("word")).distinct()
+    return sorted(found.toArrow()["word"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -177,8 +152,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = sample_per_label(labels.where(F.col(label_col).isin(0, 1)), label_col, id_col, examples_per_label)
     sample = sample.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("long").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    vocabulary = telling_words(stage(
-        texts.join(sample, "id").select("label", "text").dropDuplicates(["text"]), "toxicity-examples"))
+    vocabulary = example_words(texts.join(sample, "id"))
     number = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(vocabulary)})
 
     @F.pandas_udf("n_words int, words array<int>, counts array<int>")
@@ -195,9 +169,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     vectors = stage(texts.select("id", known_words("text").alias("v")).select("id", "v.*"), "toxicity-vectors")
     n_docs = vectors.count()
     idf = np.full(len(vocabulary), np.log(1.0 + n_docs) + 1)
-    for row in vectors.select(F.explode("words").alias("word")).groupBy("word").count().collect():  # vocabulary rows
-        idf[row["word"]] = np.log((1 + n_docs) / (1 + row["count"])) + 1
-    examples = vectors.join(sample, "id").dropDuplicates(["id"]).orderBy("id").toPandas()
+    held = vectors.select(F.explode("words").alias("word")).groupBy("word").count().toArrow()  # vocabulary rows
+    idf[held["word"].to_numpy()] = np.log((1 + n_docs) / (1 + held["count"].to_numpy())) + 1
+    examples = vectors.join(sample, "id").dropDuplicates(["id"]).orderBy("id").toArrow().to_pandas()
     model = _fit(examples, idf)
     shared = spark.sparkContext.broadcast(model)
 
@@ -211,11 +185,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 def _fit(examples: pd.DataFrame, idf: np.ndarray) -> ToxicityModel:
     labels = examples["label"].to_numpy(float)
-    model = ToxicityModel(idf, BlockMaxIndex([], len(idf)), labels, [str(i) for i in examples["id"]], np.zeros(5))
+    lengths = np.log1p(examples["n_words"].to_numpy(float))
+    model = ToxicityModel(idf, ExampleIndex([], len(idf)), labels, [str(i) for i in examples["id"]],
+                          np.zeros((2, len(idf))), np.zeros(2), lengths.mean() if len(lengths) else 0.0, np.zeros(6))
     vectors = [model.vector(w, c) for w, c in zip(examples["words"], examples["counts"])]
-    model.index = BlockMaxIndex([(w, x) for w, x, _ in vectors], len(idf))
+    model.index = ExampleIndex(vectors, len(idf))
+    # Copies of a text share all its words and say no more about them than one text.
+    counted_as, own = {}, []
+    for (words, weights), label in zip(vectors, labels.astype(int)):
+        key = (words.tobytes(), weights.tobytes())
+        if key not in counted_as:
+            counted_as[key] = label
+            model.with_word[label, words] += 1
+            model.n_texts[label] += 1
+        own.append(counted_as[key])
     if 0 < labels.sum() < len(labels):
-        features = np.array([model.evidence(*v, n, without=i)[0]
+        features = np.array([model.evidence(*v, n, without=i, own=own[i])[0]
                              for i, (v, n) in enumerate(zip(vectors, examples["n_words"]))])
         model.coefficients = _fit_calibration(features, labels)
     else:

@@ -217,6 +217,19 @@ def test_learned_operators_on_held_out_texts(spark):
     assert all(0 <= s[i].score <= 1 for s in (lang, toxic, good) for i in truth)
 
 
+def test_rare_insults_and_common_words_count_as_evidence(spark):
+    """Made-up insults, each in few of the examples; the other texts have words of their own but no insults."""
+    insults = [f"scum{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    rows = [(i, " ".join(random.sample(WORDS, 12) + (random.sample(insults, 6) if i % 2 else [])), i % 2)
+            for i in range(300)]
+    rows += [(1000 + i, " ".join(random.sample(WORDS, 12) + (random.sample(insults, 6) if i % 2 else [])), None)
+             for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = rows_of(toxicity.score_toxicity(docs, docs.where("toxic is not null")))
+    assert sum((found[1000 + i].score >= 0.7) == bool(i % 2) for i in range(60)) >= 57
+    assert all(len(r.evidence) == 3 for r in found.values())
+
+
 def test_nearest_examples_equal_full_search():
     import numpy as np
     rng = np.random.default_rng(1)
@@ -225,7 +238,7 @@ def test_nearest_examples_equal_full_search():
         words = rng.choice(30, rng.integers(1, 6), replace=False)
         weights = rng.random(len(words))
         vectors.append((words, weights / np.linalg.norm(weights)))
-    index, dense = toxicity.BlockMaxIndex(vectors, 30), np.zeros((700, 30))
+    index, dense = toxicity.ExampleIndex(vectors, 30), np.zeros((700, 30))
     for i, (w, x) in enumerate(vectors):
         dense[i, w] = x
     for words, weights in vectors[:50]:
