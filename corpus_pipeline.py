@@ -41,8 +41,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Give every document its place in a mixture that lifts small sources."""
-    places = mix_sources(docs).select("doc_id", "slot", "place", "on_target")
-    return docs.join(places, "doc_id", "left").select(*docs.columns, "slot", "place", "on_target")
+    # Rows without an id are numbered once, so that each finds its own place again.
+    unnamed = stage(docs.where("doc_id is null").withColumn("__row", F.monotonically_increasing_id()), "rows-without-id")
+    keyed = docs.where("doc_id is not null").withColumn("__row", F.lit(None).cast("long")).unionByName(
+        unnamed).withColumn("__key", F.struct("doc_id", "__row"))
+    places = mix_sources(keyed, id_col="__key").select("__key", "slot", "place", "on_target")
+    return keyed.join(places, "__key", "left").select(*docs.columns, "slot", "place", "on_target")
 
 
 STAGES = [

@@ -10,8 +10,9 @@ worked out up front, and every document finds its slot with a join.
 Defined results: no document is dropped or repeated. When a source runs out, its
 slots stay empty and the others go on in their proportions; ``on_target`` marks
 the slots before that. A null source is a source named ''. Rows with equal ids are
-copies and share a place. Null and empty texts have size zero. An empty table gives
-an empty result. Columns other than the id, the source and the text are ignored.
+copies and share a place; rows without an id have a place each. Null and empty
+texts have size zero. An empty table gives an empty result. Columns other than the
+id, the source and the text are ignored.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     sized = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.length(F.col(text_col)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit("mix"), F.col(id_col)).alias("draw")).dropDuplicates(["id"])
+        # Tells rows without an id apart.
+        F.when(F.col(id_col).isNull(), F.monotonically_increasing_id()).alias("row")).withColumn(
+        "draw", F.xxhash64(F.lit("mix"), "id", "row")).dropDuplicates(["id", "row"])
     sized = stage(sized, "sized-documents")
     totals = {r["source"]: (r["rows"], r["size"]) for r in sized.groupBy("source").agg(
         F.count("*").alias("rows"), F.sum("size").alias("size")).collect()}  # one row per source
@@ -106,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     before = F.sum("size").over(Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("size")).select(
         "source", "bucket", F.coalesce(before, F.lit(0)).alias("offset"))
-    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("draw", "id")
+    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("draw", "id", "row")
                                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = dealt.withColumn("inside", F.coalesce(inside, F.lit(0))).join(offsets, ["source", "bucket"]).withColumn(
         "start", F.col("offset") + F.col("inside")).withColumn("block", F.floor(F.col("start") / block_chars))

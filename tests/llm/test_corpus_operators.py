@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logscope.llm import (decontamination, language_id, line_dedup, mixing, quality_classifier, quality_rules,
                           repeated_spans, simhash, toxicity, warc)
 
@@ -176,6 +177,17 @@ def test_mixture_stays_within_one_block_of_target_weights(corpus):
     assert len({slot for _, _, slot in blocks}) == len(blocks)  # no slot holds two blocks
 
 
+def test_documents_without_an_id_have_places_of_their_own(spark):
+    docs = spark.createDataFrame([(1, "a" * 9, "s"), (1, "a" * 9, "s"), (None, "b" * 9, "s"), (None, "c" * 9, "t"),
+                                  (None, "c" * 9, "t")], "doc_id long, text string, source string")
+    placed = mixing.mix_sources(docs, block_chars=9).collect()
+    assert sorted(str(r.doc_id) for r in placed) == ["1", "None", "None", "None"]
+    assert len({r.slot for r in placed}) == 4
+    mixed = corpus_pipeline.mixing(spark, docs, "").collect()
+    assert len(mixed) == 5 and len({(r.source, r.place) for r in mixed}) == 4
+    assert all(r.slot is not None for r in mixed)
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = [None, "", "short", "short", "é" * 80, "é" * 80, "é" * 80, "<p>" + prose(3000), "\x1f\x8b\x08" * 50]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://x.example/ü?{i}\n", h, "x") for i, h in enumerate(html)],
