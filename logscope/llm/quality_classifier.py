@@ -143,7 +143,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         return texts.map(lambda t: encode_passages(t).tobytes())
 
     sample = sample_per_label(labels.where(F.col(label_col).isin(0, 1)), label_col, id_col, sample_per)
-    sample = sample.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    # At most about 2 x sample_per short rows, so the texts need not move to meet them.
+    sample = F.broadcast(sample.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label")))
     examples = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id").select(
         "label", passages("text").alias("bag")).toPandas()
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in examples["bag"]]

@@ -150,7 +150,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     sample = sample_per_label(labels.where(F.col(label_col).isin(0, 1)), label_col, id_col, examples_per_label)
-    sample = sample.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("long").alias("label"))
+    # At most about 2 x examples_per_label short rows, so the texts need not move to meet them.
+    sample = F.broadcast(sample.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("long").alias("label")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     vocabulary = example_words(texts.join(sample, "id"))
     number = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(vocabulary)})
