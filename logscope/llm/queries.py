@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from logscope.llm.decontamination import find_contamination
 from logscope.llm.language_id import fit_language_model, identify_language
 from logscope.llm.line_dedup import dedup_lines
@@ -88,3 +91,15 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return cut_repeated_spans(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the bytes that they decode to.
+
+    ``tokenizer_dir`` holds the rank file; the environment variable TOKENIZER_DIR names it by default.
+    """
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
