@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from .model import Forest, raw_scores, walk
@@ -28,6 +29,16 @@ def _matrix(batch: pa.RecordBatch, features: Sequence[str], means: np.ndarray,
     return (x - means) / scales
 
 
+def _feature_row(features: Sequence[str]) -> Column:
+    """The features as one value, so that nothing else of a row is sent to Python."""
+    return F.struct(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f{i}") for i, c in enumerate(features)])
+
+
+def _in_chunks(rows: pd.DataFrame, evaluate: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    x = rows.to_numpy(np.float64)
+    return np.concatenate([evaluate(x[i: i + CHUNK_ROWS]) for i in range(0, max(len(x), 1), CHUNK_ROWS)])
+
+
 def score(df: DataFrame, forest: Forest, means: Sequence[float], scales: Sequence[float],
           offset: float, features: Sequence[str], raw_column: str | None = None) -> DataFrame:
     """Append ``anomaly_score`` (= -s - offset; lower is more unusual) and
@@ -36,32 +47,23 @@ def score(df: DataFrame, forest: Forest, means: Sequence[float], scales: Sequenc
     Null features count as 0. With ``raw_column`` the raw score s is kept too.
     The forest is shipped once per executor as a broadcast variable.
     """
-    spark = df.sparkSession
-    shipped = spark.sparkContext.broadcast((forest.to_parts(), np.asarray(means, dtype=np.float64),
-                                            np.asarray(scales, dtype=np.float64), float(offset)))
-    feature_names = list(features)
-    extra = [StructField("anomaly_score", DoubleType()), StructField("anomaly", IntegerType())]
-    if raw_column:
-        extra.append(StructField(raw_column, DoubleType()))
-    schema = StructType(df.schema.fields + extra)
+    shipped = df.sparkSession.sparkContext.broadcast(
+        (forest.to_parts(), np.asarray(means, dtype=np.float64), np.asarray(scales, dtype=np.float64)))
 
-    def run(batches):
-        parts, mu, sd, off = shipped.value
+    @F.pandas_udf("double")
+    def raw_score(rows: pd.DataFrame) -> pd.Series:
+        parts, mu, sd = shipped.value
         model = Forest.from_parts(parts)
-        for batch in batches:
-            s = np.empty(batch.num_rows)
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(start, CHUNK_ROWS)
-                s[start:start + part.num_rows] = raw_scores(model, _matrix(part, feature_names, mu, sd))
-            sc = -s - off
-            cols = [pa.array(sc, pa.float64()), pa.array(np.where(sc < 0, -1, 1).astype(np.int32), pa.int32())]
-            if raw_column:
-                cols.append(pa.array(s, pa.float64()))
-            yield pa.RecordBatch.from_arrays(batch.columns + cols, schema=pa.schema(
-                list(batch.schema) + [pa.field(f.name, pa.float64() if isinstance(f.dataType, DoubleType)
-                                               else pa.int32()) for f in extra]))
+        return pd.Series(_in_chunks(rows, lambda x: raw_scores(model, (x - mu) / sd)))
+
+    return with_labels(df.withColumn("_raw_score", raw_score(_feature_row(features))), F.lit(float(offset)), raw_column)
 
-    return df.mapInArrow(run, schema)
+
+def with_labels(scored: DataFrame, offset: Column, raw_column: str | None = None) -> DataFrame:
+    """Replace ``_raw_score`` by the score and label that ``offset`` gives."""
+    shifted = -F.col("_raw_score") - offset
+    scored = scored.withColumns({"anomaly_score": shifted, "anomaly": F.when(shifted < 0, -1).otherwise(1)})
+    return scored.withColumnRenamed("_raw_score", raw_column) if raw_column else scored.drop("_raw_score")
 
 
 def leaf_assignments(df: DataFrame, forest: Forest, means: Sequence[float], scales: Sequence[float],
@@ -100,29 +102,22 @@ def leaf_assignments(df: DataFrame, forest: Forest, means: Sequence[float], scal
     return df.select(*key_names, *feature_names).mapInArrow(run, schema)
 
 
-def raw_scores_by_group(df: DataFrame, forests: dict, features: Sequence[str], group: str,
-                        out_column: str = "s") -> DataFrame:
-    """Append the raw score s computed with the forest of each row's group
-    (``forests`` maps a group value to a Forest); features are used as given."""
-    spark = df.sparkSession
-    shipped = spark.sparkContext.broadcast({k: f.to_parts() for k, f in forests.items()})
-    feature_names = list(features)
-    schema = StructType(df.schema.fields + [StructField(out_column, DoubleType())])
-    n_features = len(feature_names)
+def raw_scores_by_group(df: DataFrame, forests: dict[str, tuple[Forest, Sequence[float], Sequence[float]]],
+                        features: Sequence[str], group: str, out_column: str = "s") -> DataFrame:
+    """Append the raw score s computed with the forest, means and scales of each row's group.
 
-    def run(batches):
-        models = {k: Forest.from_parts(v) for k, v in shipped.value.items()}
-        for batch in batches:
-            keys = batch.column(batch.schema.get_field_index(group)).to_pylist()
-            x = _matrix(batch, feature_names, np.zeros(n_features), np.ones(n_features))
-            s = np.full(batch.num_rows, np.nan)
-            for key in set(keys):
-                rows = np.flatnonzero(np.array([k == key for k in keys]))
-                if key in models:
-                    for start in range(0, len(rows), CHUNK_ROWS):
-                        part = rows[start:start + CHUNK_ROWS]
-                        s[part] = raw_scores(models[key], x[part])
-            yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(s, pa.float64())],
-                                             schema=pa.schema(list(batch.schema) + [pa.field(out_column, pa.float64())]))
-
-    return df.mapInArrow(run, schema)
+    Rows of a group without a forest get null.
+    """
+    shipped = df.sparkSession.sparkContext.broadcast(
+        {k: (f.to_parts(), np.asarray(m, float), np.asarray(s, float)) for k, (f, m, s) in forests.items()})
+
+    @F.pandas_udf("double")
+    def raw_score(groups: pd.Series, rows: pd.DataFrame) -> pd.Series:
+        found = np.full(len(rows), np.nan)
+        for key in set(groups) & shipped.value.keys():
+            parts, mu, sd = shipped.value[key]
+            model, chosen = Forest.from_parts(parts), (groups == key).to_numpy()
+            found[chosen] = _in_chunks(rows[chosen], lambda x: raw_scores(model, (x - mu) / sd))
+        return pd.Series(found)
+
+    return df.withColumn(out_column, F.nanvl(raw_score(F.col(group), _feature_row(features)), F.lit(None).cast("double")))

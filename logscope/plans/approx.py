@@ -11,7 +11,7 @@ from ..operators.enrich import FEATURE_COLUMNS, enrich, rare_user_agents
 from ..operators.joins import attach
 from ..operators.quantiles import nearest_rank_values, rank_value, weighted_rank_value
 from ..session import stage
-from ..sources.access_records import read_requests
+from ..sources.access_records import FEATURE_FIELDS, read_requests
 from ..sources.detector import load_detector
 from .features import prepared_requests
 
@@ -112,7 +112,7 @@ def approx_rare_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_calibrate_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1 % score offset of the saved detector from a quantile sketch of -s."""
     detector = load_detector(spark, tables_dir)
-    enriched = enrich(read_requests(spark, tables_dir)).requests.select("log_id", *FEATURE_COLUMNS)
+    enriched = enrich(read_requests(spark, tables_dir, FEATURE_FIELDS)).requests.select("log_id", *FEATURE_COLUMNS)
     scored = score_enriched(enriched, detector, raw_column="s").select((-F.col("s")).alias("neg_s"))
     offset, n = rank_value(scored, "neg_s", detector.contamination, QUANTILE_ACCURACY)
     return spark.createDataFrame([(detector.version, n, offset)], "version int, rows bigint, offset double")

@@ -14,21 +14,22 @@ from ..operators.report import REPORT_COLUMNS, alert_lines as _alert_lines, html
 from ..operators.rules import RULE_CODES, rule_matches_column
 from ..operators.thresholds import p98_thresholds as _p98
 from ..session import stage
-from ..sources.access_records import read_requests
+from ..sources.access_records import FEATURE_FIELDS, REQUEST_FIELDS, read_requests
 from ..sources.detector import forest_meta, forest_nodes, load_detector
 from .oracle import REQUESTS_CTE, rule_hit_counts_sql
 
-_FIELDS = None  # all access-record columns
 
-
-def _detection(spark: SparkSession, tables_dir: str, batch=(), version: int | None = None):
+def _detection(spark: SparkSession, tables_dir: str, batch=(), version: int | None = None, keys=(), report=False):
+    """Detection with the fields that its features need, ``keys``, and with ``report`` all fields of a request."""
     detector = load_detector(spark, tables_dir, version)
-    return detect(read_requests(spark, tables_dir, _FIELDS), detector, batch)
+    fields = [*dict.fromkeys([*batch, *keys, *(REQUEST_FIELDS if report else FEATURE_FIELDS)])]
+    return detect(read_requests(spark, tables_dir, fields), detector, batch)
 
 
 def p98_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three 98th-percentile rule thresholds of the whole table."""
-    return _p98(enrich(read_requests(spark, tables_dir, _FIELDS)))
+    fields = ["timestamp", "remote_addr", "response_status", "request_time"]
+    return _p98(enrich(read_requests(spark, tables_dir, fields)))
 
 
 P98_THRESHOLDS_SQL = REQUESTS_CTE + "SELECT p98_request_time, p98_requests_per_minute, p98_error_rate_5min FROM p98"
@@ -37,7 +38,7 @@ P98_THRESHOLDS_SQL = REQUESTS_CTE + "SELECT p98_request_time, p98_requests_per_m
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's 12 features standardised with the saved scaler."""
     detector = load_detector(spark, tables_dir)
-    matrix = feature_matrix(enrich(read_requests(spark, tables_dir, _FIELDS)).requests, ["log_id"])
+    matrix = feature_matrix(enrich(read_requests(spark, tables_dir, FEATURE_FIELDS)).requests, ["log_id"])
     return matrix.select("log_id", *scale_columns(FEATURE_COLUMNS, detector.means, detector.scales))
 
 
@@ -49,7 +50,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calibrate_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute the score offset so that 1 % of the batch scores below 0."""
     detector = load_detector(spark, tables_dir)
-    enrichment = enrich(read_requests(spark, tables_dir, _FIELDS))
+    enrichment = enrich(read_requests(spark, tables_dir, FEATURE_FIELDS))
     scored = stage(score_enriched(enrichment.requests.select("log_id", *FEATURE_COLUMNS), detector,
                                   raw_column="s").select((-F.col("s")).alias("neg_s")), "calibration-scores")
     offset, n = exact_quantile(scored, "neg_s", detector.contamination)
@@ -105,7 +106,7 @@ def saved_detector_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaf_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each outlier, the leaf reached and path length in every tree."""
     detector = load_detector(spark, tables_dir)
-    detection = detect(read_requests(spark, tables_dir, _FIELDS), detector)
+    detection = detect(read_requests(spark, tables_dir, FEATURE_FIELDS), detector)
     outliers = detection.scored.where(F.col("anomaly") == -1).select("log_id", *FEATURE_COLUMNS)
     return _leaf_assignments(outliers, detector.forest, detector.means, detector.scales, FEATURE_COLUMNS,
                              ["log_id"])
@@ -114,7 +115,7 @@ def leaf_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_detector_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests on which detector versions 1 and 2 disagree."""
     v1, v2 = load_detector(spark, tables_dir, 1), load_detector(spark, tables_dir, 2)
-    enriched = enrich(read_requests(spark, tables_dir, _FIELDS)).requests.select("log_id", *FEATURE_COLUMNS)
+    enriched = enrich(read_requests(spark, tables_dir, FEATURE_FIELDS)).requests.select("log_id", *FEATURE_COLUMNS)
     first = score_enriched(enriched, v1).withColumnsRenamed({"anomaly_score": "score_v1", "anomaly": "anomaly_v1"})
     both = score_enriched(first, v2).withColumnsRenamed({"anomaly_score": "score_v2", "anomaly": "anomaly_v2"})
     return (both.where(F.col("anomaly_v1") != F.col("anomaly_v2"))
@@ -123,14 +124,14 @@ def compare_detector_versions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of anomaly scores per log day, in buckets of 0.05."""
-    scored = _detection(spark, tables_dir).scored
+    scored = _detection(spark, tables_dir, keys=["log_date"]).scored
     low = F.lit(0.05) * F.floor(F.col("anomaly_score") / F.lit(0.05))
     return scored.groupBy("log_date", low.alias("bucket_low")).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def flagged_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of requests labelled outliers per site and day."""
-    scored = _detection(spark, tables_dir).scored
+    scored = _detection(spark, tables_dir, keys=["site", "log_date"]).scored
     return (scored.groupBy("site", "log_date")
                   .agg(F.count(F.lit(1)).alias("requests"),
                        F.sum((F.col("anomaly") == -1).cast("long")).alias("flagged"))
@@ -150,7 +151,7 @@ def unexplained_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report table: explained outliers with the 28 report columns."""
-    return _detection(spark, tables_dir).report(["log_id"])
+    return _detection(spark, tables_dir, report=True).report(["log_id"])
 
 
 def alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def report_html_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explained outliers of every (site, log_date) batch, computed in one job."""
-    return _detection(spark, tables_dir, batch=("site", "log_date")).report(["log_id"])
+    return _detection(spark, tables_dir, batch=("site", "log_date"), report=True).report(["log_id"])
 
 
 def daily_anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def daily_anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_anomalous_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 endpoints with the most reported anomalies across site-day batches."""
-    rows = detect_daily_batches(spark, tables_dir)
+    rows = _detection(spark, tables_dir, batch=("site", "log_date")).explained()
     per_endpoint = rows.groupBy("endpoint").agg(F.count(F.lit(1)).alias("reported"),
                                                 F.count_distinct("site").alias("sites"))
     top = per_endpoint.orderBy(F.desc("reported"), F.asc("endpoint")).limit(20)
@@ -193,7 +194,7 @@ def top_anomalous_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (request, rule met) with the rule's message, without a model."""
-    enrichment = enrich(read_requests(spark, tables_dir, _FIELDS))
+    enrichment = enrich(read_requests(spark, tables_dir, FEATURE_FIELDS))
     from ..operators.thresholds import attach_thresholds
     table = attach_thresholds(enrichment.requests, _p98(enrichment), enrichment.batch)
     return table.select("log_id", F.explode(rule_matches_column()).alias("m")).select(
@@ -202,7 +203,7 @@ def rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests meeting each rule R1..R9, and those meeting none."""
-    return _rule_hit_counts(enrich(read_requests(spark, tables_dir, _FIELDS)))
+    return _rule_hit_counts(enrich(read_requests(spark, tables_dir, FEATURE_FIELDS)))
 
 
 RULE_HIT_COUNTS_SQL = rule_hit_counts_sql(REQUESTS_CTE)

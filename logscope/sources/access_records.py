@@ -22,6 +22,11 @@ REQUEST_FIELDS = [
     "nginx_access",
 ]
 
+# The fields that the detector's features and the explanation rules are worked out from.
+FEATURE_FIELDS = [
+    "timestamp", "remote_addr", "request", "response_status", "request_time", "body_bytes_sent", "http_user_agent",
+]
+
 ACCESS_RECORD_COLUMNS = ["log_id", "site", "log_date"] + REQUEST_FIELDS
 
 
