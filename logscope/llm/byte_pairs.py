@@ -24,15 +24,17 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+ROWS_AT_ONCE = 500
 PART_CHARS = 1 << 20
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 18
 CACHED_CHARS = 64
 LONG_PIECE = 200
 
@@ -289,26 +291,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _with_columns(table: DataFrame, names: list[str], make: Callable[[pa.RecordBatch], list[list[bytes]]]) -> DataFrame:
+    """``table`` with new binary columns, worked out for a few rows at a time to bound a task's memory."""
+    old = table.columns
+    kept = [i for i, name in enumerate(old) if name.lower() not in names]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(first, ROWS_AT_ONCE)
+                made = [pa.array(values, pa.binary()) for values in make(some.rename_columns(old))]
+                yield pa.RecordBatch.from_arrays([*(some.column(i) for i in kept), *made], schema.names)
+
+    # Numbered columns, as this way of passing rows to Python can't take every name.
+    numbered = table.toDF(*(f"c{i}" for i in range(len(old))))
+    schema = T.StructType([*(numbered.schema[i] for i in kept), *(T.StructField(n, T.BinaryType()) for n in names)])
+    return numbered.mapInArrow(add, schema).toDF(*(old[i] for i in kept), *names)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``ids`` and ``offsets`` (packed 32-bit integers) of every text."""
     shared = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
-    @F.pandas_udf("ids binary, offsets binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = shared.value.encode([t or "" for t in texts])
-        return pd.DataFrame({"ids": ids, "offsets": [shared.value.offsets(i) for i in ids]})
+    def encode(rows: pa.RecordBatch) -> list[list[bytes]]:
+        ids = shared.value.encode([t or "" for t in rows.column(text_col).to_pylist()])
+        return [ids, [shared.value.offsets(i) for i in ids]]
 
-    kept = [c for c in docs.columns if c.lower() not in ("ids", "offsets", "__tokens")]
-    return docs.select(*[F.col(f"`{c}`") for c in kept], encode(F.col(text_col)).alias("__tokens")).select(
-        *[F.col(f"`{c}`") for c in kept], "__tokens.*")
+    return _with_columns(docs, ["ids", "offsets"], encode)
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the column ``decoded``: each row's bytes, put together again from ids and offsets."""
     shared = encoded.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series, offsets: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(i, o) for i, o in zip(ids, offsets)], dtype=object)
+    def decode(rows: pa.RecordBatch) -> list[list[bytes]]:
+        pairs = zip(rows.column("ids").to_pylist(), rows.column("offsets").to_pylist())
+        return [[shared.value.decode(i, o) for i, o in pairs]]
 
-    return encoded.withColumn("decoded", decode("ids", "offsets"))
+    return _with_columns(encoded, ["decoded"], decode)

@@ -99,7 +99,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     ``tokenizer_dir`` holds the rank file; the environment variable TOKENIZER_DIR names it by default.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    encoded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
     return decode_tokens(encoded, ranks).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
