@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from logscope.operators.forest.sample import sample_tree_rows
-from logscope.plans.jobs import _replace_partitions
+from logscope.plans.jobs import replace_partitions
 from logscope.plans.merge import merge_records
 from logscope.sources.access_records import ACCESS_RECORD_COLUMNS
 
@@ -27,11 +27,11 @@ def test_partial_loads_of_a_day_keep_all_requests(spark, tmp_path):
 def test_rerun_without_rows_clears_only_its_own_batches(spark, tmp_path):
     out = f"{tmp_path}/report"
     rows = spark.createDataFrame([("ops portal", 1), ("a/b", 2), ("c", 3)], "site string, n int")
-    _replace_partitions(rows, out, ["site"], rows)
+    replace_partitions(rows, out, ["site"], rows)
     processed = rows.where("site <> 'c'")
-    _replace_partitions(rows.where("site = 'a/b'"), out, ["site"], processed)
+    replace_partitions(rows.where("site = 'a/b'"), out, ["site"], processed)
     assert sorted(r.n for r in spark.read.parquet(out).collect()) == [2, 3]
-    _replace_partitions(rows.limit(0), out, ["site"], processed)
+    replace_partitions(rows.limit(0), out, ["site"], processed)
     assert [r.n for r in spark.read.parquet(out).collect()] == [3]
 
 
