@@ -17,6 +17,9 @@ from .model import Forest, raw_scores, walk
 # (rows x trees) work arrays.
 CHUNK_ROWS = 2048
 
+# Smaller changes of a score come from rounding.
+SMALLEST_EFFECT = 1e-12
+
 
 def _matrix(batch: pa.RecordBatch, features: Sequence[str], means: np.ndarray,
             scales: np.ndarray) -> np.ndarray:
@@ -102,22 +105,48 @@ def leaf_assignments(df: DataFrame, forest: Forest, means: Sequence[float], scal
     return df.select(*key_names, *feature_names).mapInArrow(run, schema)
 
 
-def raw_scores_by_group(df: DataFrame, forests: dict[str, tuple[Forest, Sequence[float], Sequence[float]]],
-                        features: Sequence[str], group: str, out_column: str = "s") -> DataFrame:
-    """Append the raw score s computed with the forest, means and scales of each row's group.
+Scorer = tuple[Forest, Sequence[float], Sequence[float]]  # a forest with the means and scales of its features
+
+
+def _by_group(df: DataFrame, scorers: dict[str, Scorer], returns: str, width: int,
+              evaluate: Callable[[Forest, np.ndarray], np.ndarray]) -> Callable[[Column, Column], Column]:
+    """A column function that evaluates each row's scaled features with its group's forest.
 
-    Rows of a group without a forest get null.
+    Rows of a group without a forest get NaN.
     """
     shipped = df.sparkSession.sparkContext.broadcast(
-        {k: (f.to_parts(), np.asarray(m, float), np.asarray(s, float)) for k, (f, m, s) in forests.items()})
+        {k: (f.to_parts(), np.asarray(m, float), np.asarray(s, float)) for k, (f, m, s) in scorers.items()})
 
-    @F.pandas_udf("double")
-    def raw_score(groups: pd.Series, rows: pd.DataFrame) -> pd.Series:
-        found = np.full(len(rows), np.nan)
+    @F.pandas_udf(returns)
+    def run(groups: pd.Series, rows: pd.DataFrame) -> pd.Series:
+        found = np.full((len(rows), width), np.nan)
         for key in set(groups) & shipped.value.keys():
             parts, mu, sd = shipped.value[key]
             model, chosen = Forest.from_parts(parts), (groups == key).to_numpy()
-            found[chosen] = _in_chunks(rows[chosen], lambda x: raw_scores(model, (x - mu) / sd))
-        return pd.Series(found)
+            found[chosen] = _in_chunks(rows[chosen], lambda x: evaluate(model, (x - mu) / sd).reshape(-1, width))
+        return pd.Series(found[:, 0] if width == 1 else list(found))
+
+    return run
+
+
+def raw_scores_by_group(df: DataFrame, scorers: dict[str, Scorer], features: Sequence[str], group: str,
+                        out_column: str = "s") -> DataFrame:
+    """Append the raw score s of each row from its group's forest; null for groups without one."""
+    run = _by_group(df, scorers, "double", 1, raw_scores)
+    return df.withColumn(out_column, F.nanvl(run(F.col(group), _feature_row(features)), F.lit(None).cast("double")))
+
+
+def effects_by_group(df: DataFrame, scorers: dict[str, Scorer], features: Sequence[str], group: str,
+                     out_column: str = "effects") -> DataFrame:
+    """Append, for every feature, how much higher the anomaly score would be with that feature at its mean."""
+
+    def effects(forest: Forest, x: np.ndarray) -> np.ndarray:
+        own, found = raw_scores(forest, x), np.empty(x.shape)
+        for feature in range(x.shape[1]):
+            changed = x.copy()
+            changed[:, feature] = 0
+            found[:, feature] = own - raw_scores(forest, changed)
+        return np.where(np.abs(found) < SMALLEST_EFFECT, 0.0, found)
 
-    return df.withColumn(out_column, F.nanvl(raw_score(F.col(group), _feature_row(features)), F.lit(None).cast("double")))
+    run = _by_group(df, scorers, "array<double>", len(features), effects)
+    return df.withColumn(out_column, run(F.col(group), _feature_row(features)))

@@ -3,6 +3,7 @@ each version, stored as three tables (forest_scaler, forest_nodes, forest_meta).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,3 +101,41 @@ def load_detector(spark: SparkSession, tables_dir: str, version: int | None = No
                     means=np.array([r["mean"] for r in scaler], dtype=np.float64),
                     scales=np.array([r["scale"] for r in scaler], dtype=np.float64),
                     forest=forest)
+
+
+def load_site_detectors(spark: SparkSession, tables_dir: str, most_nodes: int = MAX_FOREST_NODES
+                        ) -> Iterator[dict[str, Detector]]:
+    """Every site's own detector, the greatest version saved for exactly that site.
+
+    They come in groups that have at most ``most_nodes`` nodes together, so that any
+    number of sites can be scored with one group after another sent to the tasks.
+    """
+    meta = read_table(spark, tables_dir, "site_forest_meta").where(F.col("site").isNotNull())
+    newest = {r["site"]: r for r in meta.orderBy("version").collect()}  # one short row per detector
+    nodes = read_table(spark, tables_dir, "site_forest_nodes")
+    sizes = {r["version"]: r["count"] for r in nodes.groupBy("version").count().collect()}
+    groups, held = [], 0
+    for site, row in sorted(newest.items()):
+        size = sizes.get(row["version"], 0)
+        if size > most_nodes:
+            raise ValueError(f"the detector of {site} has more than {most_nodes} nodes")
+        if not groups or held + size > most_nodes:
+            groups.append([])
+            held = 0
+        groups[-1].append((site, row))
+        held += size
+    for group in groups:
+        versions = [row["version"] for _, row in group]
+        found = nodes.where(F.col("version").isin(versions)).toPandas()
+        scalers = read_table(spark, tables_dir, "site_forest_scaler").where(F.col("version").isin(versions)).dropDuplicates(
+            ["version", "position"]).orderBy("position").toPandas()
+        detectors = {}
+        for site, row in group:
+            scaler = scalers[scalers["version"] == row["version"]]
+            if len(scaler) != len(FEATURE_COLUMNS):
+                raise ValueError(f"detector version {row['version']} of {site} has {len(scaler)} scaler rows")
+            detectors[site] = Detector(
+                int(row["version"]), int(row["n_trees"]), int(row["sample_size"]), float(row["contamination"]),
+                float(row["offset"]), scaler["mean"].to_numpy(float), scaler["scale"].to_numpy(float),
+                forest_from_nodes(found[found["version"] == row["version"]].drop(columns="version"), int(row["sample_size"])))
+        yield detectors
