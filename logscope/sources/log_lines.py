@@ -9,8 +9,12 @@ repeated name winning).
 Strictness comes from a sentinel: the payload is parsed as the first element
 of a two-element JSON array whose second element carries the payload's hash.
 The JSON reader ignores text after a complete value, so only a payload that is
-exactly one object yields both elements with the matching hash. All of this
-runs in the JVM's JSON reader; no Python touches the lines.
+exactly one object yields both elements with the matching hash.
+
+The reader renders numbers anew (1.50 as 1.5), so each number is first put in quotes
+behind the payload's hash, which no text of the payload can hold, and taken out
+again from the parsed value. Every line is parsed once. All of this runs in the JVM's
+JSON reader; no Python touches the lines.
 """
 
 from __future__ import annotations
@@ -73,50 +77,72 @@ def payload(value: Column) -> Column:
     return F.when(start > 0, strip_white_space(F.substring(value, start, 1 << 30)))
 
 
-def _fix_non_numeric(text: Column) -> Column:
-    # The JSON reader renders the non-numeric number literals as quoted text;
-    # restore them as written.
-    return (F.when(text == '"NaN"', F.lit("NaN")).when(text == '"Infinity"', F.lit("Infinity"))
-             .when(text == '"-Infinity"', F.lit("-Infinity")).otherwise(text))
+# JSON strings, and everything that is neither a string nor begins a number.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NO_NUMBER = rf'(?:[^"0-9NI-]++|{_STRING})*+'
+# A number as JSON has it, up to what may follow one. Each match starts where the last one ended,
+# so text within strings is never taken for a number.
+_NUMBER = (rf'\G({_NO_NUMBER})(-?(?:(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|Infinity))'
+           r'(?=[ \t\r\n,\]}])')
+
+
+def _parsed(value: Column) -> Column:
+    """Struct of the payload, whether it is one whole object, and the request fields; each step is worked out once."""
+    texts = F.transform(F.array(payload(value)), lambda text: F.struct(text.alias("text"), F.md5(text).alias("hash")))
+
+    def parse(line: Column) -> Column:
+        marked = F.regexp_replace(line["text"], F.lit(_NUMBER), F.concat(F.lit('$1"'), line["hash"], F.lit('$2"')))
+        wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_SENTINEL}":"'), line["hash"], F.lit('"}]'))
+        return F.struct(line["text"].alias("text"), line["hash"].alias("hash"),
+                        F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS).alias("parsed"))
+
+    def take_out(line: Column) -> Column:
+        whole = (F.size(line["parsed"]) == 2) & (F.get(line["parsed"], F.lit(1))[_SENTINEL] == line["hash"])
+        record = F.get(line["parsed"], F.lit(0))
+        return F.struct(line["text"].alias("text"), F.coalesce(whole, F.lit(False)).alias("whole"),
+                        *[_as_written(record[name], line["hash"]).alias(name) for name in REQUEST_FIELDS])
+
+    return F.transform(F.transform(texts, parse), take_out)
+
+
+def _as_written(value: Column, mark: Column) -> Column:
+    """A parsed value with its numbers as they were in the payload."""
+    nested = F.regexp_replace(value, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+    return F.when(value.startswith(mark), F.substring(value, 33, 1 << 30)).when(
+        F.contains(value, mark), nested).otherwise(value)
 
 
 def parse_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``valid`` (boolean), ``reason`` (null for valid lines) and the 14
     request fields (text; numbers and booleans as JSON text, nested values
     as compact JSON) to rows carrying a raw line."""
-    p = payload(F.col(value_col))
-    df = df.withColumn("_payload", p)
-    wrapped = F.concat(F.lit("["), F.col("_payload"), F.lit(f',{{"{_SENTINEL}":"'), F.md5(F.col("_payload")),
-                       F.lit('"}]'))
-    df = df.withColumn("_parsed", F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS))
-    whole = F.coalesce((F.size("_parsed") == 2)
-                       & (F.get(F.col("_parsed"), 1)[_SENTINEL] == F.md5(F.col("_payload"))), F.lit(False))
-    empty = F.col("_payload").rlike(r"^\{[ \t\r\n]*\}$")
-    df = df.withColumns({"_whole": whole, "_empty": empty})
-    prefix_object = F.from_json(F.col("_payload"), "map<string,string>", _JSON_OPTIONS).isNotNull()
-    valid = F.col("_whole") & ~F.col("_empty")
-    reason = (F.when(F.col("_payload").isNull(), F.lit(NO_BRACE))
-               .when(F.col("_empty") & F.col("_whole"), F.lit(EMPTY_OBJECT))
-               .when(F.col("_whole"), F.lit(None).cast("string"))
+    columns = [c for c in df.columns if c not in REQUEST_FIELDS]
+    # A generator is worked out once per row: Spark copies neither it nor what it is made of into filters.
+    df = df.select(*columns, F.explode(_parsed(F.col(value_col))).alias("_line"))
+    text, whole = F.col("_line.text"), F.col("_line.whole")
+    empty = text.rlike(r"^\{[ \t\r\n]*\}$")
+    prefix_object = F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull()  # only for lines that are not whole
+    reason = (F.when(text.isNull(), F.lit(NO_BRACE))
+               .when(whole & empty, F.lit(EMPTY_OBJECT))
+               .when(whole, F.lit(None).cast("string"))
                .when(prefix_object, F.lit(TRAILING_DATA))
                .otherwise(F.lit(NOT_JSON)))
-    df = df.withColumns({"valid": valid, "reason": reason})
-    record = F.get(F.col("_parsed"), 0)
-    fields = {name: F.when(F.col("valid"), _fix_non_numeric(record[name])) for name in REQUEST_FIELDS}
-    return df.withColumns(fields).drop("_payload", "_parsed", "_whole", "_empty")
+    valid = whole & ~empty
+    fields = [F.when(whole, F.col(f"_line.{name}")).alias(name) for name in REQUEST_FIELDS]
+    return df.select(*columns, F.coalesce(valid, F.lit(False)).alias("valid"), reason.alias("reason"), *fields)
 
 
 def member_kinds(df: DataFrame, value_col: str = "value") -> DataFrame:
     """For valid lines: one row per top-level member name with the kind of its
     (last) value: array, boolean, null, number, object or string."""
-    p = payload(F.col(value_col))
-    members = F.from_json(p, "map<string,variant>", _JSON_OPTIONS)
-    entries = F.map_entries(members)
+    # With an s in front of every string, a value's first character tells its kind.
+    marked = F.regexp_replace(payload(F.col(value_col)), f'"({_STRING[1:-1]})"', '"s$1"')
+    entries = F.map_entries(F.from_json(marked, "map<string,string>", _JSON_OPTIONS))
     # A repeated name keeps only its last value.
     last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, 1 << 20),
                                                     lambda x: x["key"] == e["key"]))
     exploded = df.select(F.explode(last).alias("e"))
-    t = F.schema_of_variant(F.col("e.value"))
-    kind = (F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
-             .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise("number"))
-    return exploded.select(F.col("e.key").alias("name"), kind.alias("kind"))
+    value = F.col("e.value")
+    kind = (F.when(value.isNull(), "null").when(value.startswith("s"), "string").when(value.startswith("{"), "object")
+             .when(value.startswith("["), "array").when(value.isin("true", "false"), "boolean").otherwise("number"))
+    return exploded.select(F.substring("e.key", 2, 1 << 30).alias("name"), kind.alias("kind"))

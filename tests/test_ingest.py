@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logscope.plans import logs
 from logscope.sources.access_records import REQUEST_FIELDS
-from logscope.sources.log_lines import is_eligible, parse_lines
+from logscope.sources.log_lines import is_eligible, member_kinds, parse_lines
 
 from .conftest import tables
 
@@ -55,6 +55,9 @@ def test_handmade_lines(spark):
         "{'request':'GET /a'}", '{"request":"GET /a"} tail', '{"request":"GET /a"},{"request":"GET /b"}',
         '{"request":"GET /a"}]', 'pod{1}: {"request":"GET /a"}', '{ } tail',
         '{"geo": {"c": [1, 2]}, "request": "GET /\\u00e4 HTTP/1.1"}   ',
+        '{"request_time":1.50,"body_bytes_sent":1e3,"response_status":0.12345678901234567890123}', '{"request_time": -0 }',
+        '{"request":"\\"NaN\\"","http_referrer":"\\"x\\": 1.50, 7]"}', '{"response_status":01}', '{"response_status":1.}',
+        '{"request_time":-Infinity,"request":"' + "\\u0001 7, " * 5000 + '"}', '{12:1.0}', '{"request":"a"} 5',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no long, value string")
     got = {r.line_no: r for r in parse_lines(df).collect()}
@@ -94,3 +97,24 @@ def test_tree_matches_python(spark):
     got_reason = {(r.path, r.line_no): r.reason for r in logs.quarantine_bad_lines(spark, d).collect()}
     assert got_valid == want_valid
     assert got_reason == want_reason
+
+
+def test_numbers_within_nested_values(spark):
+    df = spark.createDataFrame([('{"request":{"a":[1.50,{"b":"2.50"}],"c":1e2},"http_version":1.10}',)], "value string")
+    row = parse_lines(df).first()
+    assert (row.request, row.http_version) == ('{"a":[1.50,{"b":"2.50"}],"c":1e2}', "1.10")
+
+
+def test_member_names_and_kinds(spark):
+    lines = ['{"a":{"x":1,"x":2},"b":1}', '{"b":"1","b":null,"c":[1],"d":true,"e":NaN,"\\u00e4 \\"q":"{"}', '{"B":-1.5,"f":"true"}']
+    found = member_kinds(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert sorted(tuple(r) for r in found) == sorted([
+        ("a", "object"), ("b", "number"), ("b", "null"), ("c", "array"), ("d", "boolean"), ("e", "number"),
+        ('ä "q', "string"), ("B", "number"), ("f", "string")])
+
+
+def test_each_line_is_parsed_once(spark):
+    valid = parse_lines(spark.createDataFrame([("{}", 1)], "value string, line_no long")).where("valid").where(
+        F.col("response_status") == "200").drop("reason")  # the reason looks again at lines that are not valid
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
