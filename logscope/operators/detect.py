@@ -31,6 +31,11 @@ class Detection:
         outliers = self.scored.where(F.col("anomaly") == -1)
         return explained_outliers(attach_thresholds(outliers, self.thresholds, self.batch))
 
+    def judged(self) -> DataFrame:
+        """Every scored request with ``reported``: whether it is an outlier that meets a rule."""
+        rows = with_explanations(attach_thresholds(self.scored, self.thresholds, self.batch))
+        return rows.withColumn("reported", (F.col("anomaly") == -1) & (F.size("reason_codes") > 0)).drop("anomaly_reason")
+
     def unexplained(self) -> DataFrame:
         outliers = self.scored.where(F.col("anomaly") == -1)
         return unexplained(attach_thresholds(outliers, self.thresholds, self.batch))

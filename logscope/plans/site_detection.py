@@ -64,10 +64,15 @@ def outlier_feature_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.select("log_id", F.inline(rows))
 
 
+def detect_sites(requests: DataFrame, tables_dir: str, batch: tuple[str, ...] = SITE_DAY) -> Detection:
+    """Detection of ``requests`` in batches, each site's with its own detector; ``batch`` includes the site."""
+    enrichment = enrich(requests, batch)
+    return Detection(enrichment, _site_scores(enrichment.requests, tables_dir), p98_thresholds(enrichment))
+
+
 def _incident_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported requests of all site-days with the start of their incident."""
-    enrichment = _site_requests(spark, tables_dir)
-    detection = Detection(enrichment, _site_scores(enrichment.requests, tables_dir), p98_thresholds(enrichment))
+    detection = detect_sites(read_requests(spark, tables_dir, [*SITE_DAY, *FEATURE_FIELDS]), tables_dir)
     reported = detection.explained().select("log_id", "site", "ts", "remote_addr", "endpoint", "anomaly_score",
                                             "reason_codes")
     return with_incidents(stage(reported, "reported-requests"), "site")

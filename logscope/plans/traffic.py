@@ -3,11 +3,12 @@ one request): per endpoint, client, hour, site-day and bucket."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..operators.buckets import five_minute_stats, minute_counts, ten_minute_clients
 from ..operators.joins import attach
 from ..operators.thresholds import P98
+from ..session import stage
 from ..sources.access_records import read_requests
 from .features import prepared_requests
 from .oracle import REQUESTS_CTE
@@ -195,3 +196,40 @@ SELECT remote_addr, count(*) FILTER (WHERE is_suspicious_endpoint = 1) AS hits,
        count(DISTINCT endpoint) FILTER (WHERE is_suspicious_endpoint = 1) AS endpoints, count(*) AS requests,
        min(ts) FILTER (WHERE is_suspicious_endpoint = 1) AS first_ts, max(ts) FILTER (WHERE is_suspicious_endpoint = 1) AS last_ts
 FROM flags WHERE remote_addr IS NOT NULL GROUP BY remote_addr HAVING count(*) FILTER (WHERE is_suspicious_endpoint = 1) > 0"""
+
+
+def hourly_traffic_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's requests per hour beside the median of the same hour on all other days, silent hours included."""
+    requests = prepared_requests(spark, tables_dir, ["site", "timestamp"]).where(F.col("ts").isNotNull())
+    counts = requests.groupBy("site", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    counts = stage(counts, "hourly-counts")  # one short row per site and hour
+    days = counts.agg(F.collect_set(F.to_date("hour_start")).alias("_days"))
+    hours = counts.select("site").distinct().crossJoin(F.broadcast(days)).select("site", F.explode("_days").alias("_day"))
+    hours = hours.select("site", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour"), "_day").select(
+        "site", "_hour", (F.to_timestamp("_day") + F.make_dt_interval(hours=F.col("_hour"))).alias("hour_start"))
+    filled = hours.join(counts, ["site", "hour_start"], "left").withColumn("requests", F.coalesce("requests", F.lit(0)))
+    same_hour = filled.groupBy("site", "_hour").agg(
+        F.array_sort(F.collect_list("requests")).alias("_all"), F.collect_list(F.struct("hour_start", "requests")).alias("_own"))
+    rows = same_hour.select("site", "_all", F.inline("_own"))
+    own, others = F.array_position("_all", F.col("requests")) - 1, F.size("_all") - 1
+
+    def other(place: Column) -> Column:
+        """The value at ``place`` of the ascending values without the row's own."""
+        return F.get("_all", (place + F.when(place >= own, 1).otherwise(0)).cast("int"))
+
+    usual = F.when(others > 0, (other(F.floor((others - 1) / 2)) + other(F.floor(others / 2))) / 2)
+    rows = rows.select("site", "hour_start", "requests", usual.alias("usual"))
+    return rows.withColumn("ratio", F.when(F.col("usual") > 0, F.col("requests") / F.col("usual")))
+
+
+HOURLY_TRAFFIC_BASELINE_SQL = REQUESTS_CTE + """, seen AS (
+  SELECT site, date_trunc('day', ts) AS day, hour(ts) AS hour FROM flags WHERE ts IS NOT NULL
+), grid AS (
+  SELECT site, day, hour, (SELECT count(*) FROM seen s WHERE (s.site, s.day, s.hour) = (g.site, g.day, g.hour)) AS requests
+  FROM (SELECT * FROM (SELECT DISTINCT site FROM seen), (SELECT DISTINCT day FROM seen), range(24) t(hour)) g
+)
+SELECT g.site, g.day + to_hours(CAST(g.hour AS BIGINT)) AS hour_start, any_value(g.requests) AS requests,
+       CAST(median(o.requests) AS DOUBLE) AS usual, any_value(g.requests) / nullif(median(o.requests), 0) AS ratio
+FROM grid g LEFT JOIN grid o ON o.site = g.site AND o.hour = g.hour AND o.day <> g.day
+GROUP BY g.site, g.day, g.hour"""
