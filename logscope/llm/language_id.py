@@ -12,7 +12,6 @@ result. Only the id and the text are used, so other columns may have any name.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -35,7 +34,6 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Digits and ASCII punctuation say nothing about the language and become spaces.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -115,7 +113,7 @@ class LanguageModel:
                    {f: PairwiseVote.fit(x[family == f], labels[family == f]) for f in set(family)})
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
         vector = trigram_vector(text)
         family, family_score = self.families.predict(vector)

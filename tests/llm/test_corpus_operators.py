@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -271,3 +272,9 @@ def test_empty_tables(spark, corpus):
         assert result.collect() == []
     assert not any(r.contaminated for r in decontamination.find_contamination(corpus, benchmark).collect())
     assert all(r.score < 1e-6 for r in toxicity.score_toxicity(corpus, labels).collect())
+
+
+def test_number_signs_are_no_letters():
+    model = language_id.LanguageModel.fit(np.eye(3, language_id.DIMENSIONS, dtype=np.float32), np.array(["en", "de", "fr"], object))
+    assert [model.predict(t)[0] for t in (None, "", "½ ² 12 _", "…")] == ["und"] * 4
+    assert model.predict("½ é")[0] != "und"
