@@ -6,10 +6,10 @@ by default, or each group of ``batch`` columns (for example site and day).
 Rare agents, endpoint statistics, buckets and thresholds never cross a batch,
 and a bucket that spans two batches is split between them.
 
-Plan: the prepared requests are written once to the shared folder; four small
-aggregates are read from that columnar copy and attached back with size-checked
-broadcast joins, so the wide request table is scanned once and never shuffled
-again after de-duplication.
+Plan: the prepared requests are written once to the shared folder; five small
+aggregates are worked out from that columnar copy, written once too, and attached back
+with size-checked broadcast joins, so the wide request table is scanned once and never
+shuffled again after de-duplication.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..session import stage
+from ..session import stage, stage_all
 from .buckets import five_minute_stats, minute_counts, ten_minute_clients
 from .joins import attach, attach_all
 from .prepare import with_buckets, with_request_columns
@@ -108,8 +108,14 @@ def enrich(df: DataFrame, batch: Sequence[str] = (), materialize: bool = True) -
                       frequent_user_agents(prepared, batch), batch)
 
 
+AGGREGATES = ["minute", "five", "ten", "endpoints", "frequent_agents"]
+
+
 def _widen(en: Enrichment) -> DataFrame:
     batch = en.batch
+    # Their sizes, the joins and the thresholds all read what is written here.
+    for name, written in stage_all({name: getattr(en, name) for name in AGGREGATES}).items():
+        setattr(en, name, written)
     out = attach_all(en.prepared, [
         (en.minute.select(*batch, F.col("bucket_start").alias("bucket_1m"), "requests_per_minute"),
          [*batch, "bucket_1m"]),

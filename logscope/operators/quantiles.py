@@ -25,8 +25,10 @@ BUCKETS = 4096
 FINAL_VALUES = 100_000
 
 
-def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n`` (non-null values) and ``quantile``."""
+def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence[str] = (),
+                           nearest: bool = False) -> DataFrame:
+    """Per group: ``n`` (non-null values) and ``quantile``; with ``nearest`` the value at the rank
+    nearest to q * (n - 1) instead of an interpolated one."""
     spark = df.sparkSession
     groups = list(groups)
     vals = stage(df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()),
@@ -36,7 +38,7 @@ def grouped_exact_quantile(df: DataFrame, value: str, q: float, groups: Sequence
     state = {}
     for r in stats:
         key = tuple(r[g] for g in groups)
-        pos = q * (r["n"] - 1)
+        pos = round(q * (r["n"] - 1)) if nearest else q * (r["n"] - 1)
         k = int(math.floor(pos))
         state[key] = {"n": r["n"], "pos": pos, "k": k, "k2": min(k + 1, r["n"] - 1), "lo": r["lo"],
                       "hi": r["hi"], "below": 0, "count": r["n"]}
@@ -128,12 +130,12 @@ def weighted_rank_value(df: DataFrame, value: str, weight: str, q: float,
 
 
 def nearest_rank_values(df: DataFrame, value: str, qs: Sequence[float], groups: Sequence[str],
-                        names: Sequence[str]) -> DataFrame:
+                        names: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group, for each q the value at rank round(q * (n - 1)) of the
-    ascending values. Values are counted first, so each group's window spans
+    ascending values, each taken ``weight`` times. Values are counted first, so each group's window spans
     its distinct values only."""
     groups = list(groups)
-    per_value = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
+    per_value = df.groupBy(*groups, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_w"))
     base = Window.partitionBy(*groups)
     ranked = per_value.select(*groups, value,
                               F.sum("_w").over(base.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
@@ -143,20 +145,7 @@ def nearest_rank_values(df: DataFrame, value: str, qs: Sequence[float], groups:
     return ranked.groupBy(*groups).agg(*picks)
 
 
-EXACT_RANK_LIMIT = 1_000_000
-
-
-def rank_value(df: DataFrame, value: str, q: float, accuracy: int = 10_000) -> tuple[float | None, int]:
-    """(a value of the column near rank q * (n - 1), n). Up to
-    ``EXACT_RANK_LIMIT`` values the nearest rank is taken exactly (the rank
-    error of a sketch would exceed a fraction of n there); above it a quantile
-    sketch bounds the rank error by n / accuracy."""
-    vals = stage(df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()), "rank-values")
-    n = vals.count()
-    if n == 0:
-        return None, 0
-    if n <= EXACT_RANK_LIMIT:
-        row = nearest_rank_values(vals.withColumn("_g", F.lit(0)), "_v", [q], ["_g"], ["_q"]).first()
-    else:
-        row = vals.agg(F.percentile_approx("_v", q, accuracy).alias("_q")).first()
-    return float(row["_q"]), n
+def rank_value(df: DataFrame, value: str, q: float) -> tuple[float | None, int]:
+    """(the value of the column nearest to rank q * (n - 1), n); (None, 0) when it has no values."""
+    row = grouped_exact_quantile(df, value, q, nearest=True).first()
+    return (None, 0) if row is None else (float(row["quantile"]), int(row["n"]))

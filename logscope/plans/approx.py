@@ -1,6 +1,6 @@
-"""Approximate variants for very large batches, each with a bounded error:
-percentiles from mergeable quantile sketches, distinct counts from
-HyperLogLog++ and heavy hitters from frequent-item sketches."""
+"""Variants for very large batches, each with a bounded error: percentiles as the
+value at the nearest rank, found by counting, distinct counts from HyperLogLog++ and
+heavy hitters from frequent-item sketches."""
 
 from __future__ import annotations
 
@@ -15,18 +15,17 @@ from ..sources.access_records import FEATURE_FIELDS, read_requests
 from ..sources.detector import load_detector
 from .features import prepared_requests
 
-QUANTILE_ACCURACY = 10_000
 HLL_RSD = 0.01
 
 
 def approx_p98_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three p98 rule thresholds, each an actual value of its column within
-    0.1 % of rank. Latency uses a quantile sketch; the bucket features are
+    """The three p98 rule thresholds, each the value of its column at the nearest
+    rank. Latency is narrowed down by histograms; the bucket features are
     ranked over their distinct values weighted by requests (bounded by the
     number of distinct values, whatever the traffic)."""
     en = enrich(read_requests(spark, tables_dir, ["timestamp", "remote_addr", "response_status",
                                                   "request_time"]), materialize=False)
-    p98_rt, _ = rank_value(en.prepared, "request_time", 0.98, QUANTILE_ACCURACY)
+    p98_rt, _ = rank_value(en.prepared, "request_time", 0.98)
     rt = spark.createDataFrame([(p98_rt,)], "p98_request_time double")
     rpm = weighted_rank_value(en.minute, "requests_per_minute", "requests", 0.98) \
         .select(F.col("requests_per_minute").cast("double").alias("p98_requests_per_minute"))
@@ -38,25 +37,18 @@ def approx_p98_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("p98_request_time", "p98_requests_per_minute", "p98_error_rate_5min"))
 
 
-SMALL_GROUP = 100_000
-
-
 def approx_endpoint_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per endpoint: exact requests and p50, p95 and p99 latency within 1 % of
-    rank. Endpoints with many requests use a mergeable quantile sketch; below
-    ``SMALL_GROUP`` requests (where 1 % of rank is a handful of rows or less)
-    the nearest-rank value is taken exactly from value counts."""
-    df = stage(prepared_requests(spark, tables_dir, ["request", "request_time"]).select("endpoint", "request_time"),
-               "endpoint-latencies")
-    sizes = df.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    """Per endpoint: exact requests and the latencies nearest to p50, p95 and p99 in rank.
+
+    Latencies are counted by value first; they are logged in milliseconds, so even the
+    busiest endpoint has few different ones to rank.
+    """
+    df = prepared_requests(spark, tables_dir, ["request", "request_time"]).select("endpoint", "request_time")
+    counts = stage(df.groupBy("endpoint", "request_time").agg(F.count(F.lit(1)).alias("requests")), "endpoint-latencies")
     names = ["p50_rt", "p95_rt", "p99_rt"]
-    large = sizes.where(F.col("requests") > SMALL_GROUP)
-    q = F.percentile_approx("request_time", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    sketched = (df.join(large.select("endpoint"), "endpoint", "left_semi").groupBy("endpoint").agg(q.alias("_q"))
-                  .select("endpoint", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
-    small = df.join(large.select("endpoint"), "endpoint", "left_anti")
-    exact = nearest_rank_values(small, "request_time", [0.5, 0.95, 0.99], ["endpoint"], names)
-    return sizes.join(sketched.unionByName(exact), "endpoint").select("endpoint", "requests", *names)
+    ranked = nearest_rank_values(counts, "request_time", [0.5, 0.95, 0.99], ["endpoint"], names, "requests")
+    return counts.groupBy("endpoint").agg(F.sum("requests").alias("requests")).join(ranked, "endpoint").select(
+        "endpoint", "requests", *names)
 
 
 def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +102,9 @@ def approx_rare_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_calibrate_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 1 % score offset of the saved detector from a quantile sketch of -s."""
+    """The 1 % score offset of the saved detector as the value of -s at the nearest rank."""
     detector = load_detector(spark, tables_dir)
     enriched = enrich(read_requests(spark, tables_dir, FEATURE_FIELDS)).requests.select("log_id", *FEATURE_COLUMNS)
     scored = score_enriched(enriched, detector, raw_column="s").select((-F.col("s")).alias("neg_s"))
-    offset, n = rank_value(scored, "neg_s", detector.contamination, QUANTILE_ACCURACY)
+    offset, n = rank_value(scored, "neg_s", detector.contamination)
     return spark.createDataFrame([(detector.version, n, offset)], "version int, rows bigint, offset double")

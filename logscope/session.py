@@ -6,8 +6,11 @@ import atexit
 import os
 import tempfile
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: instants are rendered and bucketed in UTC, AQE
@@ -113,3 +116,11 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``stage`` several tables, keyed by their labels, at the same time."""
+    with ThreadPoolExecutor(len(tables) or 1) as pool:
+        written = {label: pool.submit(inheritable_thread_target(stage), df, label)
+                   for label, df in tables.items()}
+        return {label: found.result() for label, found in written.items()}

@@ -1,10 +1,13 @@
+import json
 import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from logscope.session import build_session
+from logscope.sources.access_records import REQUEST_FIELDS
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -60,3 +63,18 @@ def same_rows(a, b, rel=1e-9) -> bool:
             elif x != y:
                 return False
     return True
+
+
+def parsed(lines):
+    """Records of the valid lines among (path, line_no, value), as the JSON module reads them."""
+    found = []
+    for number, (path, line_no, value) in enumerate(lines):
+        try:
+            record = json.loads(value[value.index("{"):], parse_int=str, parse_float=str, parse_constant=str)
+        except ValueError:
+            continue
+        if record:
+            text = {f: record.get(f) for f in REQUEST_FIELDS}
+            text |= {f: json.dumps(v) for f, v in text.items() if v is not None and not isinstance(v, str)}
+            found.append({"log_id": number, "site": path, "log_date": None, **text})
+    return pd.DataFrame(found).astype({f: "string" for f in REQUEST_FIELDS})

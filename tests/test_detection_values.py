@@ -1,7 +1,6 @@
 """Detection queries against a plain version: features by reference SQL, then rules,
 messages and a walk of every tree in Python, one batch after another."""
 
-import json
 import math
 from collections import Counter
 from types import SimpleNamespace
@@ -15,9 +14,8 @@ from logscope.operators.enrich import FEATURE_COLUMNS
 from logscope.plans import detection, logs
 from logscope.plans.detection import P98_THRESHOLDS_SQL
 from logscope.plans.features import ENRICH_REQUESTS_SQL
-from logscope.sources.access_records import REQUEST_FIELDS
 
-from .conftest import tables
+from .conftest import parsed, tables
 
 TABLES = tables("sf0.001")
 
@@ -203,21 +201,6 @@ def test_daily_batches(spark, daily):
         (rank, e, endpoints[e]) for rank, e in enumerate(top, 1)]
 
 
-def parsed(lines):
-    """Records of the valid lines among (path, line_no, value), as the JSON module reads them."""
-    found = []
-    for number, (path, line_no, value) in enumerate(lines):
-        try:
-            record = json.loads(value[value.index("{"):], parse_int=str, parse_float=str, parse_constant=str)
-        except ValueError:
-            continue
-        if record:
-            text = {f: record.get(f) for f in REQUEST_FIELDS}
-            text |= {f: json.dumps(v) for f, v in text.items() if v is not None and not isinstance(v, str)}
-            found.append({"log_id": number, "site": path, "log_date": None, **text})
-    return pd.DataFrame(found).astype({f: "string" for f in REQUEST_FIELDS})
-
-
 def test_detection_on_log_lines(spark, trees):
     lines = duckdb.sql(f"""SELECT DISTINCT path, line_no, value FROM '{TABLES}/log_lines.parquet'
         WHERE regexp_matches(path, '\\.(log|txt)$') AND NOT regexp_matches(path, '(^|/)[_.]')""").fetchall()

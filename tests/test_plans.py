@@ -51,7 +51,7 @@ def test_scoring_streams_the_wide_side_without_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan()
     if "AdaptiveSparkPlan" in plan.nodeName():
         plan = plan.inputPlan()
-    node = _find(plan, "MapInArrow")
+    node = _find(plan, "ArrowEvalPython")
     assert node is not None
     path = []
     while _children(node):
@@ -59,3 +59,12 @@ def test_scoring_streams_the_wide_side_without_shuffle(spark):
         path.append(node.nodeName())
     assert path[-1].startswith("Scan parquet")
     assert not any("Exchange" in name for name in path), path
+
+
+def test_scoring_reads_and_sends_only_what_it_needs(spark):
+    from logscope.plans import detection
+    plan = _plan(detection.score_requests(spark, tables("sf0.001")))
+    assert "upstream_addr" not in plan and "log_date" not in plan
+    sent = re.findall(r"ArrowEvalPython \[raw_score\((.*?)\)#\d+\]", plan)
+    assert "MapInArrow" not in plan and sent
+    assert all(re.findall(r"\bf(\d+),", call) == [str(i) for i in range(12)] for call in sent)

@@ -20,6 +20,7 @@ def test_grouped_exact_quantile(spark, monkeypatch, q):
         assert got[g][1] == pytest.approx(float(np.quantile(part, q)), rel=1e-12, abs=1e-12)
     whole, n = quantiles.exact_quantile(df, "v", q)
     assert n == len(vals) and whole == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
+    assert quantiles.rank_value(df, "v", q) == (np.sort(vals)[round(q * (n - 1))], n)
 
 
 def test_ranks_on_neighbouring_tied_values(spark, monkeypatch):
