@@ -16,6 +16,7 @@ example holds have no weight.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,9 @@ from logscope.session import stage
 
 EXAMPLES_PER_LABEL = 5_000
 NEIGHBOURS = 20
+# Words of more than one in so many examples are common.
+COMMON_SHARE = 10
+TEXTS_AT_ONCE = 64
 # Standard errors taken off a word's lean, so that rare words count by what is known of them.
 CAUTION = 1.5
 
@@ -42,7 +46,11 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class ExampleIndex:
-    """Inverted index over example vectors, lists of (word numbers, weights) with unit length."""
+    """Inverted index over example vectors, lists of (word numbers, weights) with unit length.
+
+    Words that many examples share would make up most of the work; their weights are kept as a
+    matrix, which is multiplied with many texts at once.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_words: int):
         self.size = len(vectors)
@@ -52,18 +60,44 @@ class ExampleIndex:
         order = np.argsort(word, kind="stable")
         self.example, self.weight = example[order], weight[order]
         self.starts = np.searchsorted(word[order], np.arange(n_words + 1))
-
-    def nearest(self, words: np.ndarray, weights: np.ndarray, k: int, without: int = -1
-                ) -> tuple[np.ndarray, np.ndarray]:
+        common = np.flatnonzero(np.diff(self.starts) * COMMON_SHARE > self.size)
+        self.row = np.full(n_words, -1)
+        self.row[common] = np.arange(len(common))
+        self.common = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"common": None}  # each task builds the matrix anew instead of receiving it
+
+    def _common_words(self) -> np.ndarray:
+        if self.common is None:
+            words = np.flatnonzero(self.row >= 0)
+            self.common = np.zeros((len(words), self.size))
+            for i, word in enumerate(words):
+                part = slice(self.starts[word], self.starts[word + 1])
+                self.common[i, self.example[part]] = self.weight[part]
+        return self.common
+
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of every text, a row each, with every example."""
+        common = self._common_words()
+        queries = np.zeros((len(texts), len(common)))
+        for query, (words, weights) in zip(queries, texts):
+            row = self.row[words]
+            query[row[row >= 0]] = weights[row >= 0]
+        found = queries @ common
+        for cosine, (words, weights) in zip(found, texts):
+            rare = self.row[words] < 0
+            starts, ends = self.starts[words[rare]], self.starts[words[rare] + 1]
+            parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+            if parts:
+                shares = np.concatenate([self.weight[part] for part in parts]) * np.repeat(weights[rare], ends - starts)
+                cosine += np.bincount(np.concatenate([self.example[part] for part in parts]), shares, self.size)
+        return found
+
+    def nearest(self, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples (fewer if fewer share a word) and their cosines."""
-        if not len(words) or not self.size:
+        if not self.size:
             return np.zeros(0, np.int64), np.zeros(0)
-        starts, ends = self.starts[words], self.starts[words + 1]
-        parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
-        shares = np.concatenate([self.weight[part] for part in parts]) * np.repeat(weights, ends - starts)
-        cosine = np.bincount(np.concatenate([self.example[part] for part in parts]), shares, self.size)
-        if without >= 0:
-            cosine[without] = 0
         least = np.partition(cosine, self.size - k)[self.size - k] if k < self.size else 0
         near = np.flatnonzero((cosine >= least) & (cosine > 0))
         near = near[np.lexsort((near, -cosine[near]))[:k]]  # ties go to the first example
@@ -97,10 +131,9 @@ class ToxicityModel:
         odds = np.log((toxic + 0.5) / (self.n_texts[1] + 1)) - np.log((clean + 0.5) / (self.n_texts[0] + 1))
         return np.maximum(odds - CAUTION * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
 
-    def evidence(self, words: np.ndarray, weights: np.ndarray, n_words: int, without: int = -1,
-                 own: int | None = None) -> tuple:
+    def evidence(self, words: np.ndarray, n_words: int, cosine: np.ndarray, own: int | None = None) -> tuple:
         """Features of the score, and the examples behind it."""
-        near, cosine = self.index.nearest(words, weights, NEIGHBOURS, without)
+        near, cosine = self.index.nearest(cosine, NEIGHBOURS)
         if not len(words):
             return np.array([1.0, 0, 0, 0, 0, 0]), near, cosine
         toxic = cosine * self.labels[near]
@@ -109,10 +142,17 @@ class ToxicityModel:
         leans = self.leans(words, own)
         return np.array([1.0, vote, ahead, leans.sum(), leans.max(), np.log1p(n_words) - self.usual_length]), near, cosine
 
-    def score(self, words: np.ndarray, counts: np.ndarray, n_words: int) -> tuple[float, list[tuple[str, int, float]]]:
-        features, near, cosine = self.evidence(*self.vector(words, counts), n_words)
-        score = 1 / (1 + np.exp(-np.clip(features @ self.coefficients, -30, 30)))
-        return float(score), [(self.ids[i], int(self.labels[i]), float(c)) for i, c in zip(near[:3], cosine)]
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray, int]]) -> list[tuple[float, list[tuple[str, int, float]]]]:
+        """Score and evidence of texts, given as (words, counts, number of words)."""
+        found = []
+        for some in (texts[i: i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE)):
+            vectors = [self.vector(words, counts) for words, counts, _ in some]
+            for (words, _), (_, _, n_words), cosines in zip(vectors, some, self.index.cosines(vectors)):
+                features, near, cosine = self.evidence(words, n_words, cosines)
+                score = 1 / (1 + np.exp(-np.clip(features @ self.coefficients, -30, 30)))
+                found.append((float(score), [(self.ids[i], int(self.labels[i]), float(c))
+                                             for i, c in zip(near[:3], cosine)]))
+        return found
 
 
 def _fit_calibration(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -161,10 +201,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         known, lengths, words, counts = number.value, [], [], []
         for text in batch:
             all_words = words_of(text)
-            w, c = np.unique(np.array([known[w] for w in all_words if w in known], np.int32), return_counts=True)
+            times = Counter(all_words)  # far fewer words to look up
+            w = np.fromiter((known.get(w, -1) for w in times), np.int32, len(times))
+            order = np.argsort(w)[np.count_nonzero(w < 0):]
             lengths.append(len(all_words))
-            words.append(w)
-            counts.append(c.astype(np.int32))
+            words.append(w[order])
+            counts.append(np.fromiter(times.values(), np.int32, len(times))[order])
         return pd.DataFrame({"n_words": lengths, "words": words, "counts": counts})
 
     vectors = stage(texts.select("id", known_words("text").alias("v")).select("id", "v.*"), "toxicity-vectors")
@@ -178,8 +220,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     @F.pandas_udf("score double, evidence array<struct<id:string,label:int,cosine:double>>")
     def score(words: pd.Series, counts: pd.Series, n_words: pd.Series) -> pd.DataFrame:
-        fitted = shared.value
-        return pd.DataFrame([fitted.score(*row) for row in zip(words, counts, n_words)], columns=["score", "evidence"])
+        return pd.DataFrame(shared.value.score(list(zip(words, counts, n_words))), columns=["score", "evidence"])
 
     return vectors.select(F.col("id").alias(id_col), score("words", "counts", "n_words").alias("s")).select(id_col, "s.*")
 
@@ -201,9 +242,12 @@ def _fit(examples: pd.DataFrame, idf: np.ndarray) -> ToxicityModel:
             model.n_texts[label] += 1
         own.append(counted_as[key])
     if 0 < labels.sum() < len(labels):
-        features = np.array([model.evidence(*v, n, without=i, own=own[i])[0]
-                             for i, (v, n) in enumerate(zip(vectors, examples["n_words"]))])
-        model.coefficients = _fit_calibration(features, labels)
+        features = []
+        for first in range(0, len(vectors), TEXTS_AT_ONCE):
+            for i, cosine in enumerate(model.index.cosines(vectors[first: first + TEXTS_AT_ONCE]), first):
+                cosine[i] = 0  # an example is no evidence for itself
+                features.append(model.evidence(vectors[i][0], examples["n_words"].iloc[i], cosine, own[i])[0])
+        model.coefficients = _fit_calibration(np.array(features), labels)
     else:
         share = labels.mean() if len(labels) else 0.0
         model.coefficients[0] = np.log(max(share, 1e-9) / max(1 - share, 1e-9))

@@ -244,19 +244,21 @@ def test_rare_insults_and_common_words_count_as_evidence(spark):
 
 
 def test_nearest_examples_equal_full_search():
-    import numpy as np
     rng = np.random.default_rng(1)
     vectors = []
     for _ in range(700):
-        words = rng.choice(30, rng.integers(1, 6), replace=False)
+        words = np.unique(np.minimum(rng.geometric(0.15, rng.integers(1, 6)), 30) - 1)  # common and rare ones
         weights = rng.random(len(words))
         vectors.append((words, weights / np.linalg.norm(weights)))
     index, dense = toxicity.ExampleIndex(vectors, 30), np.zeros((700, 30))
     for i, (w, x) in enumerate(vectors):
         dense[i, w] = x
-    for words, weights in vectors[:50]:
-        _, cosine = index.nearest(words, weights, 20)
-        assert np.allclose(cosine, np.sort(dense[:, words] @ weights)[::-1][:20])
+    assert 0 < (index.row >= 0).sum() < 30
+    for (words, weights), cosines in zip(vectors[:50], index.cosines(vectors[:50])):
+        near, cosine = index.nearest(cosines, 20)
+        full = np.sort(dense[:, words] @ weights)[::-1][:20]
+        assert np.allclose(cosine, full[: len(cosine)]) and not full[len(cosine):].any()
+        assert np.allclose(cosine, dense[near][:, words] @ weights)
 
 
 def test_empty_tables(spark, corpus):
