@@ -36,8 +36,10 @@ def _site_scores(enriched: DataFrame, tables_dir: str, with_effects: bool = Fals
         if with_effects:
             scored = effects_by_group(scored.where(F.col("anomaly") == -1), scorers, FEATURE_COLUMNS, "site")
         found.append(scored.drop("_offset"))
-    if not found:
-        raise ValueError("no site has a saved detector")
+    if not found:  # no site has a detector
+        null = F.lit(None)
+        columns = {"version": null.cast("long"), "anomaly_score": null.cast("double"), "anomaly": null.cast("int")}
+        return enriched.limit(0).withColumns(columns | ({"effects": null.cast("array<double>")} if with_effects else {}))
     return reduce(DataFrame.unionByName, found)
 
 

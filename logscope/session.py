@@ -121,6 +121,6 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
 def stage_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``stage`` several tables, keyed by their labels, at the same time."""
     with ThreadPoolExecutor(len(tables) or 1) as pool:
-        written = {label: pool.submit(inheritable_thread_target(stage), df, label)
+        written = {label: pool.submit(inheritable_thread_target(df.sparkSession)(stage), df, label)
                    for label, df in tables.items()}
         return {label: found.result() for label, found in written.items()}

@@ -80,6 +80,13 @@ def test_sites_without_a_detector_and_small_groups_of_detectors(spark):
     assert {s: d.version for g in each for s, d in g.items()} == {s: d.version for s, d in whole[0].items()}
 
 
+def test_no_detectors_give_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(site_detection, "load_site_detectors", lambda *_: iter(()))
+    for query in (site_detection.detector_drift_by_site, site_detection.outlier_feature_effects,
+                  site_detection.anomaly_incidents):
+        assert query(spark, tables("sf0.001")).collect() == []
+
+
 def test_results_agree_with_each_other(spark):
     tables_dir = tables("sf0.01")
     drift = site_detection.detector_drift_by_site(spark, tables_dir).toPandas()
