@@ -4,6 +4,7 @@ unpartitioned window, and the wide request side is never shuffled."""
 import re
 
 from logscope.plans import features
+from logscope.sources.log_lines import member_kinds
 
 from .conftest import tables
 
@@ -68,3 +69,10 @@ def test_scoring_reads_and_sends_only_what_it_needs(spark):
     sent = re.findall(r"ArrowEvalPython \[raw_score\((.*?)\)#\d+\]", plan)
     assert "MapInArrow" not in plan and sent
     assert all(re.findall(r"\bf(\d+),", call) == [str(i) for i in range(12)] for call in sent)
+
+
+def test_members_of_a_line_are_parsed_once(spark):
+    lines = spark.createDataFrame([('{"a": 1, "b": "x", "a": null}',)], "value string")
+    kinds = member_kinds(lines)
+    assert kinds._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert {tuple(r) for r in kinds.collect()} == {("a", "null"), ("b", "string")}
