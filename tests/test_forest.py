@@ -2,6 +2,7 @@
 of sampling and growth."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from logscope.operators.enrich import FEATURE_COLUMNS
 from logscope.operators.forest import fit_scaler, forest_from_nodes, score
 from logscope.operators.forest.grow import grow_forest
+from logscope.operators.forest.model import raw_scores, score_changes
 from logscope.operators.forest.sample import sample_tree_rows
 from logscope.plans import features
 from logscope.sources.detector import load_detector
@@ -100,3 +102,22 @@ def test_estimator_fit_and_transform(spark):
     assert abs(flagged - 0.01 * df.count()) <= 2
     worst = [r.log_id for r in scored.orderBy("anomaly_score").limit(3).collect()]
     assert sorted(worst) == [400, 401, 402]
+
+
+def test_score_changes_are_those_of_rows_at_the_mean():
+    forest = forest_from_nodes(TWO_TREES, 4)
+    x = np.array([[1.0, 0.0], [6.0, 0.5], [9.0, 1.0], [-3.0, 0.7], [np.nan, np.inf]])
+    at_mean = [np.where(np.arange(2) == feature, 0.0, x) for feature in range(2)]
+    want = np.column_stack([raw_scores(forest, x) - raw_scores(forest, changed) for changed in at_mean])
+    assert want.any() and np.array_equal(score_changes(forest, x), want)
+
+
+def test_scoring_keeps_few_values_per_row_and_tree():
+    trees, rows = 200, 2000
+    forest = forest_from_nodes(pd.concat([TWO_TREES[TWO_TREES.tree_id == 1].assign(tree_id=t) for t in range(trees)]), 4)
+    x = np.random.default_rng(1).normal(size=(rows, 2))
+    tracemalloc.start()
+    raw_scores(forest, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * 8 * trees * rows
