@@ -3,8 +3,10 @@ reports once late lines have arrived."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import parse_timestamp
@@ -17,6 +19,8 @@ from ..sources.detector import load_detector
 from ..sources.log_lines import distinct_lines, eligible, parse_lines, read_log_lines
 from .jobs import replace_partitions
 
+TRAININGS_AT_ONCE = 4
+
 
 def retrain_and_detect_daily(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                              report_dir: str | None = None) -> DataFrame:
@@ -28,16 +32,25 @@ def retrain_and_detect_daily(spark: SparkSession, tables_dir: str, model_dir: st
     model_dir, report_dir = model_dir or scratch_path(spark, "daily-models"), report_dir or scratch_path(spark, "daily-reports")
     requests = stage(read_requests(spark, tables_dir, ["site", "log_date", *FEATURE_FIELDS]), "daily-requests")
     days = sorted(r["log_date"] for r in requests.select("log_date").distinct().collect())
-    found = []
-    for day in days[1:]:
+
+    def train(day) -> int:
+        """Save the model of all days before ``day``; returns how many requests it has learned from."""
         matrix = stage(feature_matrix(enrich(requests.where(F.col("log_date") < day)).requests, ["log_id"]), "daily-matrix")
-        path = f"{model_dir}/before={day}"
-        IsolationForest(FEATURE_COLUMNS).fit(matrix).write().overwrite().save(path)
-        detection = detect(requests.where(F.col("log_date") == day), IsolationForestModel.load(path), ["site"])
+        IsolationForest(FEATURE_COLUMNS).fit(matrix).write().overwrite().save(f"{model_dir}/before={day}")
+        return matrix.count()
+
+    # No training needs another one's result, and a single one leaves most of a cluster idle between its steps.
+    with ThreadPoolExecutor(TRAININGS_AT_ONCE) as pool:
+        trained = {day: pool.submit(inheritable_thread_target(spark)(train), day) for day in days[1:]}
+    found = []
+    for day, training in trained.items():
+        learned = training.result()
+        detection = detect(requests.where(F.col("log_date") == day),
+                           IsolationForestModel.load(f"{model_dir}/before={day}"), ["site"])
         judged = stage(detection.judged(), "daily-judged")
         replace_partitions(judged.where("reported"), report_dir, ["log_date", "site"], judged)
         found.append(judged.groupBy("site", "log_date").agg(
-            F.lit(matrix.count()).cast("long").alias("train_requests"), F.count(F.lit(1)).alias("requests"),
+            F.lit(learned).cast("long").alias("train_requests"), F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("anomaly") == -1).alias("outliers"), F.count_if("reported").alias("reported")))
     if not found:
         return spark.createDataFrame([], "site string, log_date date, train_requests long, requests long, "

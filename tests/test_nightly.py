@@ -1,5 +1,7 @@
 """Jobs of a day's end, and the saved model that they rely on."""
 
+import threading
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
@@ -62,3 +64,24 @@ def test_corrections_turn_the_first_report_into_the_second(spark, tmp_path):
     stored = {(r.path, r.line_no) for r in spark.read.parquet(reports).collect()}
     assert {(r.path, r.line_no) for r in changes if r.change == "added"} <= stored
     assert not {(r.path, r.line_no) for r in changes if r.change == "withdrawn"} & stored
+
+
+def test_days_are_trained_side_by_side(spark, tmp_path, monkeypatch):
+    two_trainings = threading.Barrier(2, timeout=60)
+
+    class Met(Exception):
+        pass
+
+    class Forest:
+        def __init__(self, features):
+            pass
+
+        def fit(self, matrix):
+            two_trainings.wait()
+            raise Met
+
+    monkeypatch.setattr(nightly, "IsolationForest", Forest)
+    source = spark.read.parquet(f"{tables('sf0.001')}/access_records.parquet")
+    source.where("log_date < '2025-06-05'").write.parquet(str(tmp_path / "access_records.parquet"))
+    with pytest.raises(Met):
+        nightly.retrain_and_detect_daily(spark, str(tmp_path))
