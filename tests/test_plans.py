@@ -71,6 +71,16 @@ def test_scoring_reads_and_sends_only_what_it_needs(spark):
     assert all(re.findall(r"\bf(\d+),", call) == [str(i) for i in range(12)] for call in sent)
 
 
+def test_a_filter_on_the_label_does_not_score_again(spark):
+    from logscope.plans import detection, site_detection
+    from logscope.operators.report import alert_lines
+    sf = tables("sf0.001")
+    requests = site_detection.read_requests(spark, sf, [*site_detection.SITE_DAY, *site_detection.FEATURE_FIELDS])
+    for df in (alert_lines(detection.anomaly_report(spark, sf), ["log_id"]), detection.leaf_assignments(spark, sf),
+               site_detection.detect_sites(requests, sf).explained()):
+        assert len(re.findall(r"ArrowEvalPython \[", _plan(df))) == 1
+
+
 def test_members_of_a_line_are_parsed_once(spark):
     lines = spark.createDataFrame([('{"a": 1, "b": "x", "a": null}',)], "value string")
     kinds = member_kinds(lines)
