@@ -65,7 +65,8 @@ def test_extract_endpoint_splits_like_python(spark):
 
 def test_coerce_number(spark):
     cases = {"0.003": 0.003, " 200 ": 200.0, "200.0": 200.0, "1e3": 1000.0, "-": 0.0, "": 0.0, "NaN": 0.0,
-             "inf": 0.0, "1d": 0.0, "1e999": 0.0, ".5": 0.5, "+3": 3.0, "0x10": 0.0, None: 0.0}
+             "inf": 0.0, "1d": 0.0, "1e999": 0.0, ".5": 0.5, "+3": 3.0, "0x10": 0.0, None: 0.0,
+             "7.": 7.0, "12\n": 12.0, "12\u0085": 12.0, "1.5.2": 0.0, "9" * 300: float("9" * 300), "9" * 400: 0.0}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.n for r in df.select("t", coerce_number(F.col("t")).alias("n")).collect()}
     assert got == cases
