@@ -81,6 +81,12 @@ def test_a_filter_on_the_label_does_not_score_again(spark):
         assert len(re.findall(r"ArrowEvalPython \[", _plan(df))) == 1
 
 
+def test_reason_codes_render_no_messages(spark):
+    from logscope.plans import detection
+    judged = detection._detection(spark, tables("sf0.001")).judged().select("log_id", "reason_codes", "reported")
+    assert "slow response" not in judged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_members_of_a_line_are_parsed_once(spark):
     lines = spark.createDataFrame([('{"a": 1, "b": "x", "a": null}',)], "value string")
     kinds = member_kinds(lines)
