@@ -118,3 +118,12 @@ def test_each_line_is_parsed_once(spark):
         F.col("response_status") == "200").drop("reason")  # the reason looks again at lines that are not valid
     plan = valid._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_only_text_that_may_hold_a_number_is_searched_for_numbers(spark):
+    values = ['x {"request":"7, [8]","response_status" :\t200 } ', '{"request":"a","http_version":[ 1.10,-2.0]}', '{"request":"b: 1"}']
+    df = parse_lines(spark.createDataFrame([(v,) for v in values], "value string"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"CASE WHEN RLIKE\(.{1,200}? THEN regexp_replace\(", plan, re.S), plan
+    got = [(r.valid, r.request, r.response_status, r.http_version) for r in df.collect()]
+    assert got == [(True, "7, [8]", "200", None), (True, "a", None, "[1.10,-2.0]"), (True, "b: 1", None, None)]
