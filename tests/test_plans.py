@@ -3,8 +3,10 @@ unpartitioned window, and the wide request side is never shuffled."""
 
 import re
 
+from logscope.operators.prepare import with_buckets, with_request_columns
 from logscope.plans import features
 from logscope.sources.log_lines import member_kinds
+from logscope.tables import read_table
 
 from .conftest import tables
 
@@ -92,3 +94,10 @@ def test_members_of_a_line_are_parsed_once(spark):
     kinds = member_kinds(lines)
     assert kinds._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
     assert {tuple(r) for r in kinds.collect()} == {("a", "null"), ("b", "string")}
+
+
+def test_request_columns_compile(spark, capsys):
+    """The JVM runs methods of more than 8,000 bytes without compiling them, several times slower."""
+    with_buckets(with_request_columns(read_table(spark, tables("sf0.001"), "access_records"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
